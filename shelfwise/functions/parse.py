@@ -23,16 +23,23 @@ ISO_DATE_PATTERN = (
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
+_ISO_DAY_PREFIX = r"^\d{4}-\d{2}-\d{2}"
+_TIME_SUFFIX = r"^[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
 def parse_date(c: Column) -> Column:
     """ISO `yyyy-MM-dd` text (time of day allowed and dropped) -> date; else NULL.
 
     Impossible dates such as `2026-02-30` and other formats (`31/12/2026`,
-    `2026/01/05`) are NULL.
+    `2026/01/05`) are NULL.  Equivalent to matching `ISO_DATE_PATTERN`, split
+    into an anchored prefix test and a suffix test so the common plain date
+    costs one short match, then Spark's own date cast, which checks the calendar.
     """
     t = strip_ws(c)
-    return F.when(
-        t.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    shape = t.rlike(_ISO_DAY_PREFIX) & (
+        (F.length(t) == 10) | F.substring(t, 11, 1 << 16).rlike(_TIME_SUFFIX)
     )
+    return F.when(shape, F.substring(t, 1, 10).try_cast("date"))
 
 
 def parse_number(c: Column) -> Column:

@@ -10,10 +10,26 @@ from pyspark.sql import functions as F
 _EDGE_WS = r"(?U)^\s+|\s+$"
 _WS_RUN = r"(?U)\s+"
 
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    ["\t", "\n", "\u000b", "\u000c", "\r", " ", "\u0085", "\u00a0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
 
 def strip_ws(c: Column) -> Column:
-    """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove Unicode white space at both ends; NULL stays NULL.
+
+    Most values carry no padding, so a cheap test of the first and last
+    character guards the regular expression, which then runs only on padded
+    values.
+    """
+    padded = F.substring(c, 1, 1).isin(WHITE_SPACE) | F.substring(c, -1, 1).isin(WHITE_SPACE)
+    return F.when(padded, F.regexp_replace(c, _EDGE_WS, "")).otherwise(c)
 
 
 def standardize_id(c: Column) -> Column:

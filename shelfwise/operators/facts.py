@@ -160,8 +160,9 @@ def fact_sales(
     calendar and `products` the cleaned catalog.  Gap days keep NULL units,
     revenue and margin.  Output is partitioned by series.
     """
-    daily = by_series(daily_sales(lines))
-    grid = complete_daily_grid(daily, ["units_sold"], min_date, max_date, source=lines)
+    per_day = daily_sales(lines)
+    daily = by_series(per_day)
+    grid = complete_daily_grid(daily, ["units_sold"], min_date, max_date, source=per_day)
     out = price_sales(enrich_calendar(grid, calendar), products)
     out = flag_outliers_iqr(out, K, "units_sold")
     return out.select(*FACT_SALES_COLUMNS)
@@ -217,8 +218,9 @@ def fact_inventory(readings: DataFrame, lines: DataFrame, cover_days: int = 28)
     `readings` are cleaned stock readings, `lines` cleaned sales lines (for the
     days-of-cover demand).  Output is partitioned by series.
     """
-    snap = by_series(daily_snapshot(readings))
-    grid = complete_daily_grid(snap, ["on_hand_close"], source=readings)
+    per_day = daily_snapshot(readings)
+    snap = by_series(per_day)
+    grid = complete_daily_grid(snap, ["on_hand_close"], source=per_day)
     filled = stockout_flag(forward_fill_on_hand(grid))
     out = days_of_cover(filled, recent_avg_demand(lines, cover_days))
     return out.select(*FACT_INVENTORY_COLUMNS)

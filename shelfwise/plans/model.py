@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, facts, replenishment
+from shelfwise.functions.text import normalize_category
+from shelfwise.operators import cleaning, facts, forecast, policy, replenishment, risk
 from shelfwise.sources.feeds import RawFeeds, read_feeds
 
 
@@ -54,6 +55,17 @@ class RetailData:
     def inventory_readings(self) -> DataFrame:
         return cleaning.clean_inventory_readings(self.feeds.inventory_daily)
 
+    # table-wide bounds, from one scan of the cleaned lines
+    @cached_property
+    def sales_max_date(self):
+        """Latest sales date: also the sales fact's latest date."""
+        return self.sales_lines.select(F.max("date")).scalar()
+
+    @cached_property
+    def inventory_max_date(self):
+        """Latest stock date: also the stock fact's latest date."""
+        return self.inventory_readings.select(F.max("date")).scalar()
+
     # curated tables
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -66,9 +78,55 @@ class RetailData:
     @cached_property
     def replenishment_inputs(self) -> DataFrame:
         return replenishment.replenishment_inputs(
-            self.fact_sales, self.purchase_orders, self.products
+            self.fact_sales, self.purchase_orders, self.products, as_of=self.sales_max_date
         )
 
+    # forecasting
+    @cached_property
+    def backtest(self) -> DataFrame:
+        return forecast.forecast_backtest(self.fact_sales, max_date=self.sales_max_date)
+
     @cached_property
-    def fact_max_date(self):
-        return self.fact_sales.select(F.max("date")).scalar()
+    def forecast_errors(self) -> DataFrame:
+        return forecast.forecast_errors(self.backtest)
+
+    # risk and policy
+    @cached_property
+    def segments(self) -> DataFrame:
+        return risk.risk_segment(self.fact_inventory, self.replenishment_inputs)
+
+    @cached_property
+    def latest_segments(self) -> DataFrame:
+        return risk.latest_positions(self.segments, self.inventory_max_date)
+
+    @cached_property
+    def top_categories(self) -> DataFrame:
+        return risk.top_stockout_categories(self.segments)
+
+    @cached_property
+    def store_contribution(self) -> DataFrame:
+        return risk.store_contribution(self.segments, self.top_categories)
+
+    @cached_property
+    def policy(self) -> DataFrame:
+        return policy.reorder_policy(self.replenishment_inputs, self.fact_inventory, self.fact_sales)
+
+    @cached_property
+    def impact(self) -> DataFrame:
+        return policy.policy_impact(self.policy)
+
+    # category keys from the catalog
+    def product_category(self, category_key=normalize_category) -> DataFrame:
+        """(sku_id, category) from each SKU's first catalog row, with the given key rule."""
+        cat = cleaning.first_product_per_sku(
+            cleaning.clean_products(self.feeds.products, category_key)
+        )
+        return cat.select("sku_id", "category")
+
+    def with_product_category(self, df: DataFrame, category_key=normalize_category) -> DataFrame:
+        """Replace or add `category` by the SKU's catalog category (`unknown` without one)."""
+        cats = self.product_category(category_key).withColumnRenamed("category", "_pc")
+        out = df.join(cats, "sku_id", "left").withColumn(
+            "category", F.coalesce(F.col("_pc"), F.lit("unknown"))
+        )
+        return out.drop("_pc")
