@@ -160,8 +160,24 @@ def fact_sales(
     calendar and `products` the cleaned catalog.  Gap days keep NULL units,
     revenue and margin.  Output is partitioned by series.
     """
-    daily = by_series(daily_sales(lines))
-    grid = complete_daily_grid(daily, ["units_sold"], min_date, max_date, source=lines)
+    return fact_sales_from_daily(daily_sales(lines), calendar, products, min_date, max_date, source=lines)
+
+
+def fact_sales_from_daily(
+    daily: DataFrame,
+    calendar: DataFrame,
+    products: DataFrame,
+    min_date=None,
+    max_date=None,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """The sales fact from daily units (one row per series and day with a line).
+
+    Grid bounds default to the earliest and latest date of `source` (default
+    `daily`).  Used directly by incremental refreshes that keep daily units.
+    """
+    by = by_series(daily.select(*K, "date", "units_sold"))
+    grid = complete_daily_grid(by, ["units_sold"], min_date, max_date, source=source)
     out = price_sales(enrich_calendar(grid, calendar), products)
     out = flag_outliers_iqr(out, K, "units_sold")
     return out.select(*FACT_SALES_COLUMNS)
