@@ -27,7 +27,7 @@ _ISO_DAY_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 _TIME_SUFFIX = r"^[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
-def parse_date(c: Column) -> Column:
+def parse_date(c: Column, is_stripped: bool = False) -> Column:
     """ISO `yyyy-MM-dd` text (time of day allowed and dropped) -> date; else NULL.
 
     Impossible dates such as `2026-02-30` and other formats (`31/12/2026`,
@@ -35,22 +35,22 @@ def parse_date(c: Column) -> Column:
     into an anchored prefix test and a suffix test so the common plain date
     costs one short match, then Spark's own date cast, which checks the calendar.
     """
-    t = strip_ws(c)
+    t = c if is_stripped else strip_ws(c)
     shape = t.rlike(_ISO_DAY_PREFIX) & (
         (F.length(t) == 10) | F.substring(t, 11, 1 << 16).rlike(_TIME_SUFFIX)
     )
     return F.when(shape, F.substring(t, 1, 10).try_cast("date"))
 
 
-def parse_number(c: Column) -> Column:
+def parse_number(c: Column, is_stripped: bool = False) -> Column:
     """Decimal text -> double; blank, NaN and other text -> NULL."""
-    t = strip_ws(c)
+    t = c if is_stripped else strip_ws(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def parse_truncated_int(c: Column, default: int | None = 0) -> Column:
+def parse_truncated_int(c: Column, default: int | None = 0, is_stripped: bool = False) -> Column:
     """Decimal text truncated toward zero to an int; unparseable -> `default`."""
-    v = parse_number(c).try_cast("int")
+    v = parse_number(c, is_stripped).try_cast("int")
     return v if default is None else F.coalesce(v, F.lit(default))
 
 

@@ -25,11 +25,22 @@ def first_by_seq(df: DataFrame, keys: Sequence[str], seq: str = "_seq") -> DataF
     return picked.select(*keys, *[F.col("_first")[c].alias(c) for c in values])
 
 
-def _number(df: DataFrame, name: str) -> Column:
+def stripped(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip the given text columns once, in their own projection.
+
+    Parsers read a stripped value several times (shape checks, then the
+    cast); stripping first keeps that work to one pass per value, because the
+    optimizer does not inline an expensive expression that is used repeatedly.
+    """
+    present = [c for c in columns if c in df.columns and dict(df.dtypes)[c] == "string"]
+    return df.withColumns({c: strip_ws(F.col(c)) for c in present})
+
+
+def _number(df: DataFrame, name: str, is_stripped: bool = False) -> Column:
     """Parse a column that may arrive as text or as a number; NaN -> NULL."""
     dtype = dict(df.dtypes).get(name)
     if dtype == "string":
-        return parse_number(F.col(name))
+        return parse_number(F.col(name), is_stripped)
     return nan_to_null(F.col(name).try_cast("double"))
 
 
@@ -40,12 +51,13 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
     unparseable is 0.  Values are taken as given, never recomputed from the date.
     Rows whose date does not parse collapse into one row with a NULL date.
     """
+    raw = stripped(raw, ["date", "day_of_week", "is_weekend", "promo_flag", "holiday_flag"])
     typed = raw.select(
-        parse_date(F.col("date")).alias("date"),
-        parse_truncated_int(F.col("day_of_week")).alias("day_of_week"),
-        parse_truncated_int(F.col("is_weekend")).alias("is_weekend"),
-        parse_truncated_int(F.col("promo_flag")).alias("promo_flag"),
-        parse_truncated_int(F.col("holiday_flag")).alias("holiday_flag"),
+        parse_date(F.col("date"), is_stripped=True).alias("date"),
+        parse_truncated_int(F.col("day_of_week"), is_stripped=True).alias("day_of_week"),
+        parse_truncated_int(F.col("is_weekend"), is_stripped=True).alias("is_weekend"),
+        parse_truncated_int(F.col("promo_flag"), is_stripped=True).alias("promo_flag"),
+        parse_truncated_int(F.col("holiday_flag"), is_stripped=True).alias("holiday_flag"),
         F.col("_seq"),
     )
     return first_by_seq(typed, ["date"]).select(
@@ -99,14 +111,15 @@ PO_FALLBACK_KEY = ("store_id", "sku_id", "order_date", "expected_receipt_date",
 
 def clean_purchase_order_lines(raw: DataFrame) -> DataFrame:
     """Typed, standardized purchase-order lines, one per raw line, with `_seq`."""
+    raw = stripped(raw, ["order_date", "expected_receipt_date", "order_qty", "lead_time_days"])
     return raw.select(
         standardize_id(F.col("po_id")).alias("po_id"),
-        parse_date(F.col("order_date")).alias("order_date"),
+        parse_date(F.col("order_date"), is_stripped=True).alias("order_date"),
         standardize_id(F.col("store_id")).alias("store_id"),
         standardize_id(F.col("sku_id")).alias("sku_id"),
-        parse_number(F.col("order_qty")).alias("order_qty"),
-        parse_number(F.col("lead_time_days")).alias("lead_time_days"),
-        parse_date(F.col("expected_receipt_date")).alias("expected_receipt_date"),
+        parse_number(F.col("order_qty"), is_stripped=True).alias("order_qty"),
+        parse_number(F.col("lead_time_days"), is_stripped=True).alias("lead_time_days"),
+        parse_date(F.col("expected_receipt_date"), is_stripped=True).alias("expected_receipt_date"),
         F.col("_seq"),
     )
 
@@ -146,23 +159,25 @@ def clean_purchase_orders(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
 
 def clean_sales_lines(raw: DataFrame) -> DataFrame:
     """Typed sales lines with standardized series keys; lines without a valid date drop."""
+    raw = stripped(raw, ["date", "units_sold", "true_demand_units"])
     return raw.select(
-        parse_date(F.col("date")).alias("date"),
+        parse_date(F.col("date"), is_stripped=True).alias("date"),
         standardize_id(F.col("store_id")).alias("store_id"),
         standardize_id(F.col("sku_id")).alias("sku_id"),
-        parse_number(F.col("units_sold")).alias("units_sold"),
-        parse_number(F.col("true_demand_units")).alias("true_demand_units"),
+        parse_number(F.col("units_sold"), is_stripped=True).alias("units_sold"),
+        parse_number(F.col("true_demand_units"), is_stripped=True).alias("true_demand_units"),
         F.col("loaded_at"),
     ).where(F.col("date").isNotNull())
 
 
 def clean_inventory_readings(raw: DataFrame) -> DataFrame:
     """Typed stock readings with standardized series keys; readings without a valid date drop."""
+    raw = stripped(raw, ["date", "on_hand_close"])
     return raw.select(
-        parse_date(F.col("date")).alias("date"),
+        parse_date(F.col("date"), is_stripped=True).alias("date"),
         standardize_id(F.col("store_id")).alias("store_id"),
         standardize_id(F.col("sku_id")).alias("sku_id"),
-        _number(raw, "on_hand_close").alias("on_hand_close"),
+        _number(raw, "on_hand_close", is_stripped=True).alias("on_hand_close"),
         F.col("_seq"),
     ).where(F.col("date").isNotNull())
 
@@ -170,9 +185,11 @@ def clean_inventory_readings(raw: DataFrame) -> DataFrame:
 def trailing_window(df: DataFrame, days: int, as_of: Column | None = None) -> DataFrame:
     """Rows dated in [M - (days - 1), M], M the table-wide latest date unless `as_of` is given.
 
-    M is one value for the whole table (a scalar subquery), not per series.
+    M is one value for the whole table, not per series.
     """
-    m = as_of if as_of is not None else df.select(F.max("date")).scalar()
+    from shelfwise.operators.common import fetch_scalars
+
+    m = as_of if as_of is not None else fetch_scalars(df, m=F.max("date"))["m"]
     return df.where(F.col("date").between(F.date_sub(m, days - 1), m))
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import rnd
 from shelfwise.operators import SERIES
+from shelfwise.operators.common import fetch_scalars
 from shelfwise.operators.cleaning import first_product_per_sku, trailing_window
 
 K = list(SERIES)
@@ -55,17 +56,24 @@ def complete_daily_grid(
 
     `daily` holds at most one row per (store_id, sku_id, date), ideally
     partitioned by series.  Missing bounds default to the earliest and latest
-    date of `source` (default `daily`): pass the raw lines as `source` so the
-    bounds come from one scan instead of re-running the daily aggregation.
+    date of `source` (default `daily`), fetched once as literals: pass the raw
+    lines as `source` so the bounds come from one scan of the date column
+    instead of re-running the daily aggregation.
     Added rows carry NULL values; with explicit bounds, rows outside them drop.
     """
     if isinstance(min_date, (str, _dt.date)) and isinstance(max_date, (str, _dt.date)):
         if str(min_date) > str(max_date):
             raise ValueError(f"grid bounds reversed: {min_date} > {max_date}")
     src = daily if source is None else source
-    lo = src.select(F.min("date")).scalar() if min_date is None else _as_date(min_date)
-    hi = src.select(F.max("date")).scalar() if max_date is None else _as_date(max_date)
-    series = daily.select(*K).distinct()
+    if min_date is None or max_date is None:
+        found = fetch_scalars(src, lo=F.min("date"), hi=F.max("date"))
+    lo = found["lo"] if min_date is None else _as_date(min_date)
+    hi = found["hi"] if max_date is None else _as_date(max_date)
+    # Series come from an aggregate that reads every column of `daily`, so
+    # column pruning cannot rewrite the plan below it and the shuffle feeding
+    # `daily` is computed once and shared with the union below.
+    series = daily.groupBy(*K).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(["date", *value_cols])])
+    series = series.select(*K)
     # sequence() counts down for reversed bounds; guard so such a grid is empty.
     days = F.when(lo <= hi, F.sequence(lo, hi))
     grid = series.select(*K, F.explode(days).alias("date"))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.numeric import rnd
 from shelfwise.operators import SERIES
+from shelfwise.operators.common import attach_row, fetch_scalars
 
 K = list(SERIES)
 HOLDOUT_DAYS = 28
@@ -37,12 +38,12 @@ def with_zero_units(fact: DataFrame) -> DataFrame:
 
 
 def latest_date(df: DataFrame, max_date: Column | None = None) -> Column:
-    """The table-wide latest date: `max_date` when the caller knows it, else a scalar subquery.
+    """The table-wide latest date: `max_date` when the caller knows it, else fetched once.
 
     Pass the bound the fact was built with (for example the latest sales-line
-    date): a subquery over the fact itself would recompute the fact.
+    date): fetching it from the fact itself costs a pass over the fact.
     """
-    return max_date if max_date is not None else df.select(F.max("date")).scalar()
+    return max_date if max_date is not None else fetch_scalars(df, m=F.max("date"))["m"]
 
 
 def holdout_cutoff(fact: DataFrame, holdout_days: int = HOLDOUT_DAYS, max_date: Column | None = None) -> Column:
@@ -272,16 +273,24 @@ def forecast_errors(backtest: DataFrame) -> DataFrame:
     return backtest.select((F.col("forecast_reg") - F.col("units_sold")).alias("error"))
 
 
+def error_counts(errors: DataFrame) -> DataFrame:
+    """Distinct error values with their multiplicity (`m`); NULL errors dropped."""
+    return errors.where(F.col("error").isNotNull()).groupBy("error").agg(F.count(F.lit(1)).alias("m"))
+
+
 def error_histogram(errors: DataFrame, bins: int = 40) -> DataFrame:
     """Counts of errors in `bins` equal-width bins from the smallest to the largest error.
 
     Bin i covers [lo + (i-1)w, lo + iw); the last bin also holds the maximum.
     Empty bins are kept.  When every error is equal, bin 1 holds them all.
+    Errors are grouped by value first; the range is a one-row aggregate of
+    those groups attached to each of them.
     """
-    e = F.col("error")
-    stats = errors.agg(F.min(e).alias("lo"), F.max(e).alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    counts = error_counts(errors)
+    rng = counts.agg(F.min("error").alias("lo"), F.max("error").alias("hi"))
+    lo, hi = F.col("lo"), F.col("hi")
     w = (hi - lo) / F.lit(float(bins))
+    e = F.col("error")
     raw = F.floor((e - lo) / w).cast("int") + 1
     guess = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
     lower_of = lambda b: lo + (b - 1).cast("double") * w
@@ -293,14 +302,13 @@ def error_histogram(errors: DataFrame, bins: int = 40) -> DataFrame:
         .otherwise(guess)
     )
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(fixed)
-    counts = errors.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    spark = errors.sparkSession
-    edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    per_bin = attach_row(counts, rng).groupBy(bin_of.alias("bin")).agg(F.sum("m").alias("count"))
+    edges = rng.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi")
     edges = edges.select("bin", lower_of(F.col("bin")).alias("lower"), upper_of(F.col("bin")).alias("upper"))
-    out = edges.join(counts, "bin", "left").select(
-        "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
+    return edges.join(per_bin, "bin", "left").select(
+        F.col("bin").cast("int").alias("bin"), "lower", "upper",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
-    return out
 
 
 def error_density(errors: DataFrame, points: int = 200) -> DataFrame:
@@ -308,28 +316,38 @@ def error_density(errors: DataFrame, points: int = 200) -> DataFrame:
 
     Bandwidth h = s * n^(-1/5) (s the sample standard deviation).  Identical
     errors are grouped first, so the kernel sum runs over distinct values with
-    their multiplicities, and each contributes to every grid point through a
-    generated grid index rather than a join.  No rows when h is 0 or n < 2.
+    their multiplicities; each contributes to every grid point through a
+    generated grid index.  No rows when h is 0 or n < 2.
     """
-    e = F.col("error")
-    stats = errors.agg(
-        F.count(e).alias("n"), F.stddev_samp(e).alias("s"), F.min(e).alias("lo"), F.max(e).alias("hi")
+    counts = error_counts(errors)
+    # Moments from the grouped values: n, mean and sample deviation.
+    stats = counts.agg(
+        F.sum("m").alias("n"),
+        F.min("error").alias("lo"),
+        F.max("error").alias("hi"),
+        (F.sum(F.col("m") * F.col("error")) / F.sum("m")).alias("mean"),
+    )
+    with_mean = attach_row(counts, stats)
+    spread = with_mean.agg(
+        F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+        F.sum(F.col("m") * (F.col("error") - F.col("mean")) * (F.col("error") - F.col("mean"))).alias("ss"),
     )
-    n, s = stats.select("n").scalar(), stats.select("s").scalar()
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    distinct = errors.where(e.isNotNull()).groupBy("error").agg(F.count(F.lit(1)).alias("m"))
-    step = (hi - lo) / F.lit(float(points - 1))
-    grid = distinct.select(
-        "error", "m", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
-    ).withColumn("x", lo + F.col("k").cast("double") * step)
-    z = (F.col("x") - F.col("error")) / h
+    n = F.col("n").cast("double")
+    h = F.sqrt(F.col("ss") / (n - 1)) * F.pow(n, F.lit(-0.2))
+    params = spread.select("n", "lo", "hi", h.alias("h")).where((F.col("n") >= 2) & (F.col("h") > 0))
+    step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
+    grid = attach_row(counts, params).select(
+        "error", "m", "n", "h", "lo", step.alias("step"),
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
+    ).withColumn("x", F.col("lo") + F.col("k").cast("double") * F.col("step"))
+    z = (F.col("x") - F.col("error")) / F.col("h")
     kernel = F.exp(-0.5 * z * z) / F.lit(float(np.sqrt(2 * np.pi)))
-    dens = grid.where((n >= 2) & (h > 0)).groupBy("k", "x").agg(
-        F.sum(F.col("m") * kernel).alias("_s")
+    dens = grid.groupBy("k", "x").agg(
+        F.sum(F.col("m") * kernel).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h")
     )
     return dens.select(
-        F.col("k").cast("int").alias("k"), "x", (F.col("_s") / (n.cast("double") * h)).alias("density")
+        F.col("k").cast("int").alias("k"), "x",
+        (F.col("_s") / (F.col("n").cast("double") * F.col("h"))).alias("density"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import normal_quantile, rnd
 from shelfwise.operators import SERIES
+from shelfwise.operators.common import fetch_scalars
 from shelfwise.operators.cleaning import first_product_per_sku, trailing_window
 
 K = list(SERIES)
@@ -55,7 +56,7 @@ def lead_times(series: DataFrame, orders: DataFrame, default: float = DEFAULT_LE
     """
     known = orders.where(F.col("lead_time_days").isNotNull())
     own = known.groupBy(*K).agg(F.median("lead_time_days").alias("_own"))
-    overall = known.select(F.median("lead_time_days")).scalar()
+    overall = fetch_scalars(known, m=F.median("lead_time_days"))["m"]
     out = series.select(*K).join(own, K, "left")
     lt = F.coalesce(F.col("_own"), overall, F.lit(default))
     source = (

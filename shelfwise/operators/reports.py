@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parse import utc_date
 from shelfwise.operators import SERIES
+from shelfwise.operators.common import attach_row
 from shelfwise.operators.forecast import rank_rows
 from shelfwise.operators.risk import STOCKOUT_RISK
 
@@ -69,25 +70,30 @@ def box_stats(values: DataFrame, column: str = "units_sold", k: float = 1.5) ->
     """Box-plot numbers over all non-NULL values: quartiles, whiskers, outlier count.
 
     Quartiles interpolate linearly.  Whiskers are the furthest values within
-    k * IQR of the quartiles.  The exact percentile keeps distinct values in
-    memory, which suits whole-number units; use `approx_box_stats` otherwise.
+    k * IQR of the quartiles.  Values are grouped first (value, multiplicity);
+    the exact weighted percentile then holds only distinct values, which suits
+    whole-number units; use `approx_box_stats` for continuous data.
     """
     v = F.col(column)
-    q = values.agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    qs = q.select("q").scalar()
-    q1, med, q3 = qs[0], qs[1], qs[2]
-    iqr = q3 - q1
-    lo, hi = q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
-    return values.where(v.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when(v >= lo, v)).alias("lower_whisker"),
-        F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count(F.when((v < lo) | (v > hi), F.lit(1))).alias("outliers"),
+    hist = values.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("m"))
+    quart = hist.agg(
+        F.sum("m").alias("n"),
+        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("m")).alias("q"),
     ).select(
-        "n",
-        q1.alias("q1"), med.alias("median"), q3.alias("q3"), iqr.alias("iqr"),
-        "lower_whisker", "upper_whisker",
-        F.when(F.col("n") > 0, F.col("outliers")).alias("outliers"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    lo = F.col("q1") - F.lit(k) * F.col("iqr")
+    hi = F.col("q3") + F.lit(k) * F.col("iqr")
+    x = F.col("v")
+    tails = attach_row(hist, quart).agg(
+        F.min(F.when(x >= lo, x)).alias("lower_whisker"),
+        F.max(F.when(x <= hi, x)).alias("upper_whisker"),
+        F.sum(F.when((x < lo) | (x > hi), F.col("m")).otherwise(F.lit(0))).alias("outliers"),
+    )
+    return attach_row(quart, tails).select(
+        "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
+        F.when(F.col("n") > 0, F.coalesce(F.col("outliers"), F.lit(0))).cast("long").alias("outliers"),
     )
 
 
@@ -227,25 +233,18 @@ def executive_kpis(fact_sales: DataFrame, fact_inventory: DataFrame, lines: Data
     `latest_segments` are the risk positions on the latest stock date.
     """
     sales = fact_sales.agg(
-        F.sum("units_sold").alias("total_units_sold"), exact_sum(F.col("revenue")).alias("total_revenue")
-    )
+        F.sum("units_sold").cast("double").alias("total_units_sold"),
+        exact_sum(F.col("revenue")).alias("total_revenue"),
+    ).unpivot([], ["total_units_sold", "total_revenue"], "metric", "value")
     served = _served_lines(lines).agg(
-        F.try_divide(F.sum("units_sold"), F.sum("true_demand_units")).alias("fill_rate")
+        F.lit("fill_rate").alias("metric"),
+        F.try_divide(F.sum("units_sold"), F.sum("true_demand_units")).alias("value"),
+    )
+    stock = fact_inventory.agg(
+        F.lit("stockout_rate").alias("metric"), F.avg("stockout_flag").alias("value")
     )
-    stock = fact_inventory.agg(F.avg("stockout_flag").alias("stockout_rate"))
     at_risk = latest_segments.agg(
-        F.count(F.when(F.col("risk_segment") == STOCKOUT_RISK, F.lit(1))).cast("double").alias(
-            "series_at_stockout_risk")
-    )
-    values = {
-        "total_units_sold": sales.select("total_units_sold").scalar(),
-        "total_revenue": sales.select("total_revenue").scalar(),
-        "fill_rate": served.select("fill_rate").scalar(),
-        "stockout_rate": stock.select("stockout_rate").scalar(),
-        "series_at_stockout_risk": at_risk.select("series_at_stockout_risk").scalar(),
-    }
-    one = fact_sales.sparkSession.range(1)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in values.items()
-    ]))
-    return one.select(rows.alias("r")).select("r.*")
+        F.lit("series_at_stockout_risk").alias("metric"),
+        F.count(F.when(F.col("risk_segment") == STOCKOUT_RISK, F.lit(1))).cast("double").alias("value"),
+    )
+    return sales.unionByName(served).unionByName(stock).unionByName(at_risk)

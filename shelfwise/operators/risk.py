@@ -83,7 +83,9 @@ def latest_positions(segments: DataFrame, max_date: Column | None = None) -> Dat
     Pass `max_date` when known (the stock feed's latest date) to avoid a
     subquery that recomputes the positions.
     """
-    m = max_date if max_date is not None else segments.select(F.max("date")).scalar()
+    from shelfwise.operators.common import fetch_scalars
+
+    m = max_date if max_date is not None else fetch_scalars(segments, m=F.max("date"))["m"]
     return segments.where(F.col("date") == m)
 
 

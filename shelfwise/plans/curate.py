@@ -23,7 +23,7 @@ from shelfwise.operators.replenishment import REPLENISHMENT_COLUMNS
 from shelfwise.operators.reports import top_stockout_series
 from shelfwise.plans.model import RetailData
 from shelfwise.sources.checks import FeedValidationError, require_columns
-from shelfwise.sources.feeds import FEEDS, REQUIRED_COLUMNS, feed_path, read_feed
+from shelfwise.sources.feeds import FEEDS, REQUIRED_COLUMNS, RawFeeds, feed_path, read_feed
 from shelfwise.sources.sinks import table_location, write_table
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,6 @@ def read_raw_feeds(spark: SparkSession, data_dir: str):
     if missing_feeds:
         raise FeedValidationError("missing input feeds: " + ", ".join(missing_feeds))
     require_columns(raw, REQUIRED_COLUMNS)
-    from shelfwise.sources.feeds import RawFeeds
-
     return RawFeeds(**{f: read_feed(spark, feed_path(data_dir, f), f) for f in FEEDS})
 
 

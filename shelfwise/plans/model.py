@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import normalize_category
+from shelfwise.operators.common import fetch_scalars
 from shelfwise.operators import cleaning, facts, forecast, policy, replenishment, risk
 from shelfwise.sources.feeds import RawFeeds, read_feeds
 
@@ -58,13 +59,13 @@ class RetailData:
     # table-wide bounds, from one scan of the cleaned lines
     @cached_property
     def sales_max_date(self):
-        """Latest sales date: also the sales fact's latest date."""
-        return self.sales_lines.select(F.max("date")).scalar()
+        """Latest sales date: also the sales fact's latest date (a literal)."""
+        return fetch_scalars(self.sales_lines, m=F.max("date"))["m"]
 
     @cached_property
     def inventory_max_date(self):
-        """Latest stock date: also the stock fact's latest date."""
-        return self.inventory_readings.select(F.max("date")).scalar()
+        """Latest stock date: also the stock fact's latest date (a literal)."""
+        return fetch_scalars(self.inventory_readings, m=F.max("date"))["m"]
 
     # curated tables
     @cached_property

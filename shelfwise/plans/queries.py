@@ -117,7 +117,7 @@ def replenishment_inputs_as_of(spark: SparkSession, data_dir: str, as_of: str |
     """
     r = RetailData(spark, data_dir)
     lines = r.sales_lines
-    m = F.lit(as_of).cast("date") if as_of is not None else lines.select(F.max("date")).scalar()
+    m = F.lit(as_of).cast("date") if as_of is not None else r.sales_max_date
     lines = lines.where(F.col("date") <= m)
     fact = facts.fact_sales(lines, r.calendar, r.products, max_date=m)
     order_lines = cleaning.clean_purchase_order_lines(r.feeds.purchase_orders)

@@ -10,7 +10,6 @@ matters.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +87,10 @@ def feed_path(data_dir: str, feed: str) -> str:
 
 def _read_any(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     reader = spark.read
+    if schema is not None and path.endswith(".parquet"):
+        # A declared schema skips the job that reads Parquet footers to infer one;
+        # columns missing from the file read as NULL.
+        return reader.schema(schema).parquet(path)
     if path.endswith(".csv"):
         # CSV is text: read every column as a string by header name.
         df = reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
@@ -106,7 +109,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, declared: bool = True)
     types: present columns are cast (text stays text), absent optional columns
     are NULL.  With `declared=False` the feed is returned as read.
     """
-    df = _read_any(spark, path, None)
+    df = _read_any(spark, path, FEED_SCHEMAS[feed] if declared else None)
     if not declared:
         return df
     schema = FEED_SCHEMAS[feed]
@@ -120,23 +123,28 @@ def read_feed(spark: SparkSession, path: str, feed: str, declared: bool = True)
     return df.select(*cols)
 
 
-@dataclass(frozen=True)
 class RawFeeds:
-    """The six raw feeds of one run, as lazy DataFrames."""
+    """The six raw feeds of one run, as lazy DataFrames opened on first use."""
 
-    sales_daily: DataFrame
-    inventory_daily: DataFrame
-    calendar: DataFrame
-    products: DataFrame
-    stores: DataFrame
-    purchase_orders: DataFrame
+    def __init__(self, opener=None, **frames: DataFrame):
+        self._opener = opener
+        self._frames = dict(frames)
 
     def get(self, feed: str) -> DataFrame:
-        return getattr(self, feed)
+        if feed not in self._frames:
+            if self._opener is None:
+                raise KeyError(feed)
+            self._frames[feed] = self._opener(feed)
+        return self._frames[feed]
+
+    def __getattr__(self, feed: str) -> DataFrame:
+        if feed.startswith("_"):
+            raise AttributeError(feed)
+        if feed not in FEEDS:
+            raise AttributeError(feed)
+        return self.get(feed)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, declared: bool = True) -> RawFeeds:
-    """Read all six feeds from `data_dir` (`<feed>.parquet`, `.csv` or `.json`)."""
-    return RawFeeds(
-        **{f: read_feed(spark, feed_path(data_dir, f), f, declared) for f in FEEDS}
-    )
+    """The six feeds of `data_dir` (`<feed>.parquet`, `.csv` or `.json`), each read on first use."""
+    return RawFeeds(lambda f: read_feed(spark, feed_path(data_dir, f), f, declared))
