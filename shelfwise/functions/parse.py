@@ -23,29 +23,30 @@ ISO_DATE_PATTERN = (
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
-_ISO_DAY_PREFIX = r"^\d{4}-\d{2}-\d{2}"
-_TIME_SUFFIX = r"^[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+# The same two languages as capturing patterns: group 1 is the value to cast.
+_ISO_DATE_CAPTURE = (
+    r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)?$"
+)
+_DECIMAL_CAPTURE = r"^([+-]?(?:\d+(?:\.\d*)?|\.\d+))$"
 
 
 def parse_date(c: Column, is_stripped: bool = False) -> Column:
     """ISO `yyyy-MM-dd` text (time of day allowed and dropped) -> date; else NULL.
 
     Impossible dates such as `2026-02-30` and other formats (`31/12/2026`,
-    `2026/01/05`) are NULL.  Equivalent to matching `ISO_DATE_PATTERN`, split
-    into an anchored prefix test and a suffix test so the common plain date
-    costs one short match, then Spark's own date cast, which checks the calendar.
+    `2026/01/05`) are NULL.  The text is read once: an anchored extract
+    returns the day part of a well-formed value (empty otherwise) and Spark's
+    date cast checks the calendar.  Reading the value once keeps the
+    expression small when the optimizer inlines it into pushed-down filters.
     """
     t = c if is_stripped else strip_ws(c)
-    shape = t.rlike(_ISO_DAY_PREFIX) & (
-        (F.length(t) == 10) | F.substring(t, 11, 1 << 16).rlike(_TIME_SUFFIX)
-    )
-    return F.when(shape, F.substring(t, 1, 10).try_cast("date"))
+    return F.regexp_extract(t, _ISO_DATE_CAPTURE, 1).try_cast("date")
 
 
 def parse_number(c: Column, is_stripped: bool = False) -> Column:
     """Decimal text -> double; blank, NaN and other text -> NULL."""
     t = c if is_stripped else strip_ws(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.regexp_extract(t, _DECIMAL_CAPTURE, 1).try_cast("double")
 
 
 def parse_truncated_int(c: Column, default: int | None = 0, is_stripped: bool = False) -> Column:

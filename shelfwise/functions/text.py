@@ -14,18 +14,36 @@ _WS_RUN = r"(?U)\s+"
 # carriage return, space, next line, no-break space, ogham space mark, the
 # spaces U+2000 to U+200A, line and paragraph separators, narrow no-break
 # space, medium mathematical space and ideographic space.
-WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+WHITE_SPACE = (
+    ["\t", "\n", "\u000b", "\u000c", "\r", " ", "\u0085", "\u00a0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
+_literal_cache: dict[int, list[Column]] = {}
+
+
+def _white_space_literals() -> list[Column]:
+    """The white-space characters as literal columns, built once per JVM."""
+    from pyspark import SparkContext
+
+    key = id(SparkContext._jvm)
+    if key not in _literal_cache:
+        _literal_cache.clear()
+        _literal_cache[key] = [F.lit(ch) for ch in WHITE_SPACE]
+    return _literal_cache[key]
 
 
 def strip_ws(c: Column) -> Column:
     """Remove Unicode white space at both ends; NULL stays NULL.
 
-    Most values carry no padding, so a short test of the first and last
+    Most values carry no padding, so a set lookup of the first and last
     character guards the regular expression, which then runs only on padded
     values.
     """
-    ends = F.concat(F.substring(c, 1, 1), F.substring(c, -1, 1))
-    return F.when(ends.rlike(WHITE_SPACE_CLASS), F.regexp_replace(c, _EDGE_WS, "")).otherwise(c)
+    ws = _white_space_literals()
+    padded = F.substring(c, 1, 1).isin(*ws) | F.substring(c, -1, 1).isin(*ws)
+    return F.when(padded, F.regexp_replace(c, _EDGE_WS, "")).otherwise(c)
 
 
 def standardize_id(c: Column) -> Column:

@@ -235,14 +235,22 @@ FACT_INVENTORY_COLUMNS = (
 )
 
 
-def fact_inventory(readings: DataFrame, lines: DataFrame, cover_days: int = 28) -> DataFrame:
+def fact_inventory(
+    readings: DataFrame,
+    lines: DataFrame,
+    cover_days: int = 28,
+    min_date=None,
+    max_date=None,
+    sales_max_date: Column | None = None,
+) -> DataFrame:
     """Dense daily stock fact over the stock feed's own date range.
 
     `readings` are cleaned stock readings, `lines` cleaned sales lines (for the
-    days-of-cover demand).  Output is partitioned by series.
+    days-of-cover demand).  Pass the known date bounds to save the jobs that
+    would fetch them.  Output is partitioned by series.
     """
     snap = by_series(daily_snapshot(readings))
-    grid = complete_daily_grid(snap, ["on_hand_close"], source=readings)
+    grid = complete_daily_grid(snap, ["on_hand_close"], min_date, max_date, source=readings)
     filled = stockout_flag(forward_fill_on_hand(grid))
-    out = days_of_cover(filled, recent_avg_demand(lines, cover_days))
+    out = days_of_cover(filled, recent_avg_demand(lines, cover_days, as_of=sales_max_date))
     return out.select(*FACT_INVENTORY_COLUMNS)

@@ -58,23 +58,38 @@ class RetailData:
 
     # table-wide bounds, from one scan of the cleaned lines
     @cached_property
+    def sales_bounds(self):
+        """Earliest and latest sales date, fetched once: the sales fact's date range."""
+        return fetch_scalars(self.sales_lines, lo=F.min("date"), hi=F.max("date"))
+
+    @cached_property
+    def inventory_bounds(self):
+        """Earliest and latest stock date, fetched once: the stock fact's date range."""
+        return fetch_scalars(self.inventory_readings, lo=F.min("date"), hi=F.max("date"))
+
+    @property
     def sales_max_date(self):
         """Latest sales date: also the sales fact's latest date (a literal)."""
-        return fetch_scalars(self.sales_lines, m=F.max("date"))["m"]
+        return self.sales_bounds["hi"]
 
-    @cached_property
+    @property
     def inventory_max_date(self):
         """Latest stock date: also the stock fact's latest date (a literal)."""
-        return fetch_scalars(self.inventory_readings, m=F.max("date"))["m"]
+        return self.inventory_bounds["hi"]
 
     # curated tables
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return facts.fact_sales(self.sales_lines, self.calendar, self.products)
+        b = self.sales_bounds
+        return facts.fact_sales(self.sales_lines, self.calendar, self.products, b["lo"], b["hi"])
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
-        return facts.fact_inventory(self.inventory_readings, self.sales_lines)
+        b = self.inventory_bounds
+        return facts.fact_inventory(
+            self.inventory_readings, self.sales_lines, min_date=b["lo"], max_date=b["hi"],
+            sales_max_date=self.sales_max_date,
+        )
 
     @cached_property
     def replenishment_inputs(self) -> DataFrame:
