@@ -143,3 +143,18 @@ def scan_secrets(spark, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
     known = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """The text with each span, or run of overlapping spans, replaced by a mark; a missing text stays so."""
+
+    def step(done, span):
+        new = span["start"] >= done["at"]
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(
+            F.greatest(done["at"], span["end"]).alias("at"), F.when(new, F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"]).alias("out")
+        )
+
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(spans, first, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
