@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -40,14 +41,12 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {}
 
     def _remember(self, words: set[bytes]) -> None:
-        if len(self.words) > _MOST_WORDS:
-            self.words.clear()
         other = []
         for word in words:
             stem = word.rstrip(b".,")
             if stem.isalpha():  # of bytes: ASCII letters only
                 if stem not in self.words:
-                    self.words[stem] = self._pack(t.id for t in self.tokenizer.model.tokenize(stem.decode()))
+                    self.words[stem] = self._pack([t.id for t in self.tokenizer.model.tokenize(stem.decode())])
                 if len(stem) < len(word):
                     mark = word[len(stem) :]
                     if mark not in self.words:
@@ -55,24 +54,24 @@ class WordEncoder:
                     self.words[word] = self.words[stem] + self.words[mark]
             else:
                 other.append(word)
+        if not other:
+            return
         for word, coded in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
             self.words[word] = self._pack(coded.ids)
 
     @staticmethod
-    def _pack(ids) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+    def _pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian 32-bit integers."""
         data = text.encode()
         if b"<|" in data:  # may be a special token, which is found before words are split
             return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self.words) > _MOST_WORDS:
+            self.words.clear()
         words = data.lower().split()
-        new = set(words).difference(self.words)
-        if new:
-            self._remember(new)
-            if not self.words.keys() >= set(words):  # forgotten meanwhile
-                self._remember(set(words).difference(self.words))
+        self._remember(set(words).difference(self.words))
         return b"".join(map(self.words.__getitem__, words))
 
 
