@@ -3,9 +3,13 @@
 State kept under one folder:
 
 * `daily/v=<batch>` - snapshots of daily units per (series, date) after each
-  batch.  A batch whose snapshot exists is already merged, which is how
-  reruns and restarts stay idempotent: the batch id is recorded by the very
-  write that applies it.
+  batch, with the latest `loaded_at` merged so far.  A batch whose snapshot
+  exists is already merged, which is how reruns and restarts stay idempotent:
+  batch id and position in the feed are recorded by the very write that
+  applies the batch.
+* `applied/v=<batch>` - written once the fact holds the batch too.  Where it
+  is missing for the newest snapshot, the run stopped in between, and the fact
+  is built again from that snapshot.
 * `fact/bucket=<b>` - the sales fact, partitioned by a hash bucket of the
   series.  A batch rewrites only the buckets of series it touched (their
   gap rows, revenue and outlier flags are recomputed from the full daily
@@ -19,6 +23,7 @@ build over the whole feed.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import SERIES
 from shelfwise.operators.cleaning import clean_sales_lines
 from shelfwise.operators.facts import FACT_SALES_COLUMNS, fact_sales_from_daily
-from shelfwise.streaming.tables import snapshot_versions, table_exists
+from shelfwise.streaming.tables import latest_snapshot, snapshot_versions, table_exists, write_snapshot
 
 K = list(SERIES)
 N_BUCKETS = 64
@@ -45,12 +50,19 @@ def refresh_fact_sales(
     products: DataFrame,
     n_buckets: int = N_BUCKETS,
 ) -> None:
-    """Apply one batch of raw sales lines (ids must increase from batch to batch)."""
+    """Apply one batch of raw sales lines (ids must increase from batch to batch).
+
+    A batch older than the newest one applied is ignored: its lines are in the
+    fact already.
+    """
     daily_path = os.path.join(state_path, "daily")
     fact_path = os.path.join(state_path, "fact")
     versions = snapshot_versions(spark, daily_path)
+    if versions and batch_id < versions[-1]:
+        return
+    whole = versions[-1:] == snapshot_versions(spark, os.path.join(state_path, "applied"))[-1:]
     earlier = [v for v in versions if v < batch_id]
-    prev = spark.read.parquet(f"{daily_path}/v={earlier[-1]}") if earlier else None
+    prev = spark.read.parquet(f"{daily_path}/v={earlier[-1]}").drop("loaded_to") if earlier else None
     lines = clean_sales_lines(lines_raw)
     batch_daily = lines.groupBy(*K, "date").agg(
         F.sum(F.coalesce(F.col("units_sold"), F.lit(0.0))).alias("units_sold")
@@ -58,12 +70,16 @@ def refresh_fact_sales(
     if batch_id not in versions:
         merged = batch_daily if prev is None else prev.unionByName(batch_daily)
         merged = merged.groupBy(*K, "date").agg(F.sum("units_sold").alias("units_sold"))
+        seen = lines_raw.agg(F.max("loaded_at")).first()[0]
+        before = loaded_to(spark, state_path)
+        latest = max((t for t in (seen, before) if t is not None), default=None)
+        merged = merged.withColumn("loaded_to", F.lit(latest).cast("timestamp"))
         merged.write.mode("overwrite").parquet(f"{daily_path}/v={batch_id}")
-    daily = spark.read.parquet(f"{daily_path}/v={batch_id}")
+    daily = spark.read.parquet(f"{daily_path}/v={batch_id}").drop("loaded_to")
 
     bounds_now = daily.agg(F.min("date"), F.max("date")).first()
     bounds_before = prev.agg(F.min("date"), F.max("date")).first() if prev is not None else None
-    rebuild_all = (not table_exists(spark, fact_path)) or bounds_before is None or (
+    rebuild_all = (not whole) or (not table_exists(spark, fact_path)) or bounds_before is None or (
         tuple(bounds_before) != tuple(bounds_now)
     )
     lo, hi = F.lit(bounds_now[0]).cast("date"), F.lit(bounds_now[1]).cast("date")
@@ -82,6 +98,25 @@ def refresh_fact_sales(
         .partitionBy("bucket")
         .parquet(fact_path)
     )
+    write_snapshot(spark.range(1), os.path.join(state_path, "applied"), batch_id)
+
+
+def loaded_to(spark: SparkSession, state_path: str) -> datetime | None:
+    """The latest `loaded_at` merged so far; None before the first batch."""
+    newest = latest_snapshot(spark, os.path.join(state_path, "daily"))
+    return None if newest is None else newest.agg(F.max("loaded_to")).first()[0]
+
+
+def next_batch(spark: SparkSession, state_path: str) -> int:
+    """The id that the next batch of new lines gets."""
+    return max(snapshot_versions(spark, os.path.join(state_path, "daily")), default=-1) + 1
+
+
+def finish_batch(spark: SparkSession, state_path: str, lines_raw: DataFrame, calendar: DataFrame, products: DataFrame) -> None:
+    """Complete the fact if a run stopped after merging a batch; lines_raw gives the schema only."""
+    newest = snapshot_versions(spark, os.path.join(state_path, "daily"))[-1:]
+    if newest and newest != snapshot_versions(spark, os.path.join(state_path, "applied"))[-1:]:
+        refresh_fact_sales(spark, state_path, lines_raw.limit(0), newest[0], calendar, products)
 
 
 def read_refreshed_fact(spark: SparkSession, state_path: str) -> DataFrame:

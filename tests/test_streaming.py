@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, facts
+from shelfwise.plans import streams
 from shelfwise.plans.model import RetailData
 from shelfwise.sources.feeds import feed_path, read_feed
 from shelfwise.streaming import incremental, inventory, orders, sales
@@ -94,7 +95,27 @@ def test_incremental_fact_equals_full_build(spark, sf_small, scratch):
         if cuts[i + 1] is not None:
             part = part.where(F.col("loaded_at").cast("long") <= cuts[i + 1])
         incremental.refresh_fact_sales(spark, state, part, i, r.calendar, r.products)
+        if i == 0:
+            oldest = part
         if i == 1:  # replaying a batch changes nothing
             incremental.refresh_fact_sales(spark, state, part, i, r.calendar, r.products)
+    incremental.refresh_fact_sales(spark, state, oldest, 0, r.calendar, r.products)  # nor does an old one
     got = incremental.read_refreshed_fact(spark, state).toPandas()
     assert_same(got, facts.fact_sales(r.sales_lines, r.calendar, r.products).toPandas())
+
+
+def test_refresh_applies_lines_that_land_after_a_finished_run(spark, sf_small, scratch):
+    feeds = os.path.join(scratch, "feeds")
+    os.makedirs(feeds)
+    for name in ("stores", "products", "calendar", "purchase_orders", "inventory_daily"):
+        os.symlink(os.path.join(sf_small, f"{name}.parquet"), os.path.join(feeds, f"{name}.parquet"))
+    lines = spark.read.parquet(os.path.join(sf_small, "sales_daily.parquet"))
+    cut = lines.agg(F.percentile_approx(F.col("loaded_at").cast("long"), 0.8, 1000)).first()[0]
+    early = F.col("loaded_at").cast("long") <= cut
+    landing = os.path.join(feeds, "sales_daily.parquet")
+    lines.where(early).write.parquet(landing)
+    streams.refresh_fact_sales_incremental(spark, feeds, batches=2).count()
+    lines.where(~early).write.mode("append").parquet(landing)
+    got = streams.refresh_fact_sales_incremental(spark, feeds, batches=2).toPandas()
+    r = RetailData(spark, sf_small)
+    assert_same(got, facts.fact_sales(r.sales_lines, r.calendar, r.products).toPandas())
