@@ -55,6 +55,7 @@ class Benchmark:
         rows = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
         found = self.find(np.concatenate(passages))
         np.add.at(out, (rows, found), weight[found])
+        out[:, -1] = np.sqrt(out[:, -1] * weight[-1])  # as if they were all different
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
