@@ -41,23 +41,24 @@ class WordEncoder:
         self.words: dict[bytes, bytes] = {}
 
     def _remember(self, words: set[bytes]) -> None:
-        other = []
+        marked, other = [], set()
         for word in words:
             stem = word.rstrip(b".,")
-            if stem.isalpha():  # of bytes: ASCII letters only
-                if stem not in self.words:
-                    self.words[stem] = self._pack([t.id for t in self.tokenizer.model.tokenize(stem.decode())])
-                if len(stem) < len(word):
-                    mark = word[len(stem) :]
-                    if mark not in self.words:
-                        self.words[mark] = self._pack(self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids)
-                    self.words[word] = self.words[stem] + self.words[mark]
+            if len(stem) < len(word) and (stem.isalpha() or stem.decode().isalpha()):
+                marked.append((word, stem, word[len(stem) :]))
+                parts = [p for p in marked[-1][1:] if p not in self.words]
             else:
-                other.append(word)
-        if not other:
-            return
-        for word, coded in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
-            self.words[word] = self._pack(coded.ids)
+                parts = [word]
+            for part in parts:
+                if part.isalpha():  # of bytes: ASCII letters only, which the model takes as they are
+                    self.words[part] = self._pack([t.id for t in self.tokenizer.model.tokenize(part.decode())])
+                else:
+                    other.add(part)
+        if other:
+            coded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+            self.words.update(zip(other, (self._pack(c.ids) for c in coded)))
+        for word, stem, mark in marked:
+            self.words[word] = self.words[stem] + self.words[mark]
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
