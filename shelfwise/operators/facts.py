@@ -6,11 +6,9 @@ Plan shape (the same for sales and stock):
    aggregate.  It combines map-side, so re-sent copies and hot keys shrink
    before the first shuffle.
 2. The reduced rows are hash-partitioned by series once (`by_series`).
-3. The gap-free grid is built inside that partitioning: distinct series
-   (no exchange), `explode(sequence(lo, hi))` (narrow), then a union with the
-   daily rows and a grouped aggregate on (series, date), which the series
-   partitioning already satisfies.  No join and no second shuffle of
-   fact-sized data.
+3. The gap-free grid is built inside that partitioning: each daily row looks
+   up the series' next date and is exploded over the days up to it.  No join,
+   no second scan and no second shuffle of fact-sized data.
 4. Per-series windows (outlier quartiles, forward fill) reuse the same
    partitioning: they only sort within partitions.
 
@@ -69,23 +67,17 @@ def complete_daily_grid(
         found = fetch_scalars(src, lo=F.min("date"), hi=F.max("date"))
     lo = found["lo"] if min_date is None else _as_date(min_date)
     hi = found["hi"] if max_date is None else _as_date(max_date)
-    # Series come from an aggregate that reads every column of `daily`, so
-    # column pruning cannot rewrite the plan below it and the shuffle feeding
-    # `daily` is computed once and shared with the union below.
-    series = daily.groupBy(*K).agg(*[F.count(c).alias(f"_n{i}") for i, c in enumerate(["date", *value_cols])])
-    series = series.select(*K)
-    # sequence() counts down for reversed bounds; guard so such a grid is empty.
-    days = F.when(lo <= hi, F.sequence(lo, hi))
-    grid = series.select(*K, F.explode(days).alias("date"))
-    for c in value_cols:
-        grid = grid.withColumn(c, F.lit(None).cast(dict(daily.dtypes)[c]))
-    inside = daily.select(*K, "date", *value_cols)
-    if min_date is not None:
-        inside = inside.where(F.col("date") >= lo)
-    if max_date is not None:
-        inside = inside.where(F.col("date") <= hi)
-    merged = grid.unionByName(inside).groupBy(*K, "date")
-    return merged.agg(*[F.max(c).alias(c) for c in value_cols])
+    # Each row stands for its own day and the missing ones up to the next row;
+    # a series' first row also for those before it, back to the lower bound.
+    w = Window.partitionBy(*K).orderBy("date")
+    start = F.greatest(lo, F.when(F.lag("date").over(w).isNotNull(), F.col("date")))
+    end = F.least(hi, F.date_sub(F.lead("date").over(w), 1))
+    spans = daily.select(*K, "date", *value_cols, start.alias("_start"), end.alias("_end"))
+    # sequence() counts down for reversed bounds; guard so such a span is empty.
+    days = F.explode(F.when(F.col("_start") <= F.col("_end"), F.sequence("_start", "_end")))
+    grid = spans.select(*K, days.alias("_day"), "date", *value_cols)
+    at_day = F.col("_day") == F.col("date")
+    return grid.select(*K, F.col("_day").alias("date"), *[F.when(at_day, F.col(c)).alias(c) for c in value_cols])
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
@@ -230,6 +222,13 @@ def days_of_cover(inventory: DataFrame, demand: DataFrame) -> DataFrame:
     return out.withColumn("days_of_cover", cover).drop("avg_daily_demand_4w")
 
 
+def stock_days(readings: DataFrame, min_date=None, max_date=None) -> DataFrame:
+    """Every series' stock on every day: `on_hand_close` as read that day, units on hand, stockout flag."""
+    snap = by_series(daily_snapshot(readings))
+    grid = complete_daily_grid(snap, ["on_hand_close"], min_date, max_date, source=readings)
+    return stockout_flag(forward_fill_on_hand(grid))
+
+
 FACT_INVENTORY_COLUMNS = (
     "date", "store_id", "sku_id", "on_hand_units", "stockout_flag", "days_of_cover",
 )
@@ -249,8 +248,5 @@ def fact_inventory(
     days-of-cover demand).  Pass the known date bounds to save the jobs that
     would fetch them.  Output is partitioned by series.
     """
-    snap = by_series(daily_snapshot(readings))
-    grid = complete_daily_grid(snap, ["on_hand_close"], min_date, max_date, source=readings)
-    filled = stockout_flag(forward_fill_on_hand(grid))
-    out = days_of_cover(filled, recent_avg_demand(lines, cover_days, as_of=sales_max_date))
+    out = days_of_cover(stock_days(readings, min_date, max_date), recent_avg_demand(lines, cover_days, as_of=sales_max_date))
     return out.select(*FACT_INVENTORY_COLUMNS)
