@@ -1,7 +1,7 @@
 """The daily curation job: raw feeds -> three curated tables, validated, then written.
 
-Steps: read the six feeds with their declared schemas; fail naming every
-missing feed or required column; clean; build the sales fact, the stock fact
+Steps: check the six feeds and fail naming every one that is missing or not
+valid; read them with their declared schemas; clean; build the sales fact, the stock fact
 and the replenishment inputs; validate all three; only then overwrite the
 three tables; log the ten series with the most stockout days; return run counts.
 
@@ -22,9 +22,9 @@ from shelfwise.operators.facts import FACT_INVENTORY_COLUMNS, FACT_SALES_COLUMNS
 from shelfwise.operators.replenishment import REPLENISHMENT_COLUMNS
 from shelfwise.operators.reports import top_stockout_series
 from shelfwise.plans.model import RetailData
-from shelfwise.sources.checks import FeedValidationError, require_columns
-from shelfwise.sources.feeds import FEEDS, REQUIRED_COLUMNS, RawFeeds, feed_path, read_feed
-from shelfwise.sources.sinks import table_location, write_table
+from shelfwise.sources.checks import FeedValidationError, require_valid, validate_raw_inputs
+from shelfwise.sources.feeds import FEEDS, RawFeeds, feed_path, read_feed
+from shelfwise.sources.sinks import tables_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,20 +36,20 @@ OUTPUT_TABLES = {
 
 
 def read_raw_feeds(spark: SparkSession, data_dir: str):
-    """Read the six feeds; fail naming every missing feed and every missing required column."""
+    """Read the six feeds; fail naming every missing feed, else every one that is not valid."""
     missing_feeds = []
     raw = {}
     for f in FEEDS:
         try:
-            path = feed_path(data_dir, f)
+            path = feed_path(spark, data_dir, f)
         except FileNotFoundError:
             missing_feeds.append(f)
             continue
         raw[f] = read_feed(spark, path, f, declared=False)
     if missing_feeds:
         raise FeedValidationError("missing input feeds: " + ", ".join(missing_feeds))
-    require_columns(raw, REQUIRED_COLUMNS)
-    return RawFeeds(**{f: read_feed(spark, feed_path(data_dir, f), f) for f in FEEDS})
+    require_valid(validate_raw_inputs(RawFeeds(**raw)))
+    return RawFeeds(**{f: read_feed(spark, feed_path(spark, data_dir, f), f) for f in FEEDS})
 
 
 def validate_output(name: str, df: DataFrame, columns) -> int:
@@ -68,15 +68,11 @@ def curate_retail_tables(
 ) -> DataFrame:
     """Run the whole ETL and return (metric, value) run counts.
 
-    Tables go to `out_dir` (default: `shelfwise/tables` in the shared folder).
+    Tables go to `out_dir` (default: these feeds' folder in the shared one).
     """
     feeds = read_raw_feeds(spark, data_dir)
     r = RetailData(spark, feeds=feeds)
-    # A date must parse in both large feeds before anything is built.
-    for name, lines in (("sales_daily", r.sales_lines), ("inventory_daily", r.inventory_readings)):
-        if lines.isEmpty():
-            raise FeedValidationError(f"no date parses in {name}")
-    r.stores  # cleaned as part of the run, although no output uses it
+    log.info("stores in the master: %d", r.stores.count())
     outputs = {
         "fact_sales_store_sku_daily": r.fact_sales,
         "fact_inventory_store_sku_daily": r.fact_inventory,
@@ -86,7 +82,7 @@ def curate_retail_tables(
     try:
         counts = {n: validate_output(n, df, OUTPUT_TABLES[n]) for n, df in persisted.items()}
         outliers = persisted["fact_sales_store_sku_daily"].where(F.col("outlier_flag")).count()
-        base = out_dir if out_dir is not None else os.path.dirname(table_location(spark, "x"))
+        base = out_dir if out_dir is not None else tables_folder(spark, data_dir)
         for n, df in persisted.items():
             write_table(df.select(*OUTPUT_TABLES[n]), os.path.join(base, n), fmt=fmt)
         top = top_stockout_series(persisted["fact_inventory_store_sku_daily"]).collect()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import forecast, reports, risk
 from shelfwise.plans import queries
 from shelfwise.plans.model import RetailData
-from shelfwise.sources.sinks import table_location, write_table
+from shelfwise.sources.sinks import read_table, tables_folder, write_table
 
 
 def _tiles(view: str, df: DataFrame, metric: str, value: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _tiles(view: str, df: DataFrame, metric: str, value: str) -> DataFrame:
 def dashboard_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four views' tables and return their headline tiles."""
     r = RetailData(spark, data_dir)
-    base = out_dir if out_dir is not None else os.path.dirname(table_location(spark, "x"))
+    base = out_dir if out_dir is not None else tables_folder(spark, data_dir)
     kpis = reports.executive_kpis(r.fact_sales, r.fact_inventory, r.sales_lines, r.latest_segments)
     explorer = forecast.actual_vs_forecast(r.backtest)
     scores = forecast.forecast_scorecard(r.backtest)
@@ -50,7 +50,10 @@ def dashboard_views(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "replenishment_planner": planner,
     }
     for name, df in views.items():
-        write_table(df, os.path.join(base, "dashboard", name))
+        path = os.path.join(base, "dashboard", name)
+        write_table(df, path)
+        views[name] = read_table(spark, path)
+    kpis, snapshot, planner = (views[v] for v in ("executive_summary", "risk_monitor", "replenishment_planner"))
     scores_long = scores.select(
         F.explode(F.array(
             F.struct(F.concat(F.col("model"), F.lit("_wape")).alias("metric"), F.col("wape").alias("value")),

@@ -16,15 +16,15 @@ from shelfwise.operators import cleaning, facts, forecast, policy, replenishment
 from shelfwise.plans.model import RetailData
 from shelfwise.sources import checks
 from shelfwise.sources.feeds import read_feeds
-from shelfwise.sources.sinks import read_table, table_location, write_table
+from shelfwise.sources.sinks import read_table, tables_folder, write_table
 
 K = ["store_id", "sku_id"]
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-    """Overwrite table `name` in the shared folder and return it as written."""
-    path = table_location(spark, name)
-    write_table(df, path, partition_by=partition_by)
+def publish(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Overwrite table `name` of these feeds in the shared folder and return it as written."""
+    path = f"{tables_folder(spark, data_dir)}/{name}"
+    write_table(df, path)
     return read_table(spark, path).select(*df.columns)
 
 
@@ -63,7 +63,7 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unparseable value counts per parsed column; writes the bad rows to a quarantine table."""
     feeds = read_feeds(spark, data_dir, declared=False)
-    write_table(checks.quarantine_rows(feeds), table_location(spark, "quarantine_rows"))
+    publish(spark, data_dir, checks.quarantine_rows(feeds), "quarantine_rows")
     return checks.quarantine_counts(feeds)
 
 
@@ -93,20 +93,20 @@ def demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: planning lead time and whether it is the series', global or default value."""
     r = RetailData(spark, data_dir)
-    return replenishment.lead_times(r.fact_sales.select(*K).distinct(), r.purchase_orders)
+    return replenishment.lead_times(r.sales_lines.select(*K).distinct(), r.purchase_orders)
 
 
 def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU of the sales fact: category key, target service level and its z value."""
     r = RetailData(spark, data_dir)
-    return replenishment.service_levels(r.fact_sales.select("sku_id").distinct(), r.products)
+    return replenishment.service_levels(r.sales_lines.select("sku_id").distinct(), r.products)
 
 
 def service_levels_split_camel_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """As service_levels, with camel-case categories split (HomeCare -> home_care)."""
     r = RetailData(spark, data_dir)
     products = cleaning.clean_products(r.feeds.products, split_camel_case_category)
-    return replenishment.service_levels(r.fact_sales.select("sku_id").distinct(), products)
+    return replenishment.service_levels(r.sales_lines.select("sku_id").distinct(), products)
 
 
 def replenishment_inputs_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -196,7 +196,7 @@ def forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and regression forecasts for the 28 days after the last sales day; writes the table."""
     r = RetailData(spark, data_dir)
     ahead = forecast.forward_forecast(r.fact_sales, r.calendar, max_date=r.sales_max_date)
-    return _publish(spark, ahead, "forward_forecast")
+    return publish(spark, data_dir, ahead, "forward_forecast")
 
 
 # ------------------------------------------------------------ reports
@@ -294,7 +294,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily stock position classified by risk; writes the segmented table."""
-    return _publish(spark, RetailData(spark, data_dir).segments, "risk_segment")
+    return publish(spark, data_dir, RetailData(spark, data_dir).segments, "risk_segment")
 
 
 def risk_segment_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ tables.  Each returns the job's output table.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans.model import RetailData
 from shelfwise.sources.feeds import feed_path, read_feed
-from shelfwise.sources.sinks import shared_dir
+from shelfwise.sources.sinks import input_tag, shared_dir
 from shelfwise.streaming import incremental, inventory, orders, sales
 
 
 def _state(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "shelfwise", "streams", f"{name}-{tag}")
+    return os.path.join(shared_dir(spark), "shelfwise", "streams", f"{name}-{input_tag(spark, data_dir)}")
 
 
 def _fmt(path: str) -> str:
@@ -31,7 +29,7 @@ def _fmt(path: str) -> str:
 
 def ingest_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current daily (date, store, SKU) units and line counts, ingested as a stream."""
-    src = feed_path(data_dir, "sales_daily")
+    src = feed_path(spark, data_dir, "sales_daily")
     base = _state(spark, "ingest_sales", data_dir)
     table = os.path.join(base, "table")
     sales.ingest_sales_stream(spark, src, table, os.path.join(base, "checkpoint"), fmt=_fmt(src))
@@ -40,7 +38,7 @@ def ingest_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current units and line counts per (store, sales day), maintained as a stream."""
-    src = feed_path(data_dir, "sales_daily")
+    src = feed_path(spark, data_dir, "sales_daily")
     base = _state(spark, "store_day_totals", data_dir)
     table = os.path.join(base, "table")
     sales.stream_store_daily_totals(spark, src, table, os.path.join(base, "checkpoint"), fmt=_fmt(src))
@@ -49,7 +47,7 @@ def stream_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_inventory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current daily stock snapshot (latest reading per key by _seq), merged as a stream."""
-    src = feed_path(data_dir, "inventory_daily")
+    src = feed_path(spark, data_dir, "inventory_daily")
     base = _state(spark, "ingest_inventory", data_dir)
     table = os.path.join(base, "snapshot")
     inventory.ingest_inventory_stream(spark, src, table, os.path.join(base, "checkpoint"), fmt=_fmt(src))
@@ -58,7 +56,7 @@ def ingest_inventory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stockout alerts (keys whose latest reading is 0), maintained as a stream."""
-    src = feed_path(data_dir, "inventory_daily")
+    src = feed_path(spark, data_dir, "inventory_daily")
     base = _state(spark, "stockout_alerts", data_dir)
     alerts = os.path.join(base, "alerts")
     inventory.stream_stockout_alerts(
@@ -70,7 +68,7 @@ def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_purchase_orders(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The order master after merging the order feed in `_seq` order, in `batches` slices."""
-    raw = read_feed(spark, feed_path(data_dir, "purchase_orders"), "purchase_orders")
+    raw = read_feed(spark, feed_path(spark, data_dir, "purchase_orders"), "purchase_orders")
     base = _state(spark, "order_master", data_dir)
     cuts = _cuts(raw, "_seq", batches)
     master = None

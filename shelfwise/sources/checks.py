@@ -61,17 +61,6 @@ def require_valid(checks: DataFrame) -> None:
         raise FeedValidationError(f"invalid input feeds: {details}")
 
 
-def require_columns(tables: dict[str, DataFrame], required: dict[str, tuple[str, ...]]) -> None:
-    """Fail, naming every table and column missing, before anything runs."""
-    problems = [
-        f"{name}: {', '.join(sorted(set(cols) - set(tables[name].columns)))}"
-        for name, cols in required.items()
-        if set(cols) - set(tables[name].columns)
-    ]
-    if problems:
-        raise FeedValidationError("missing required columns: " + "; ".join(problems))
-
-
 def profile_feed(feed: str, df: DataFrame) -> DataFrame:
     """Per column of one feed: position, type as read, row count, non-NULL count."""
     dtypes = dict(df.dtypes)
@@ -160,7 +149,8 @@ def quarantine_rows(feeds: RawFeeds) -> DataFrame:
                      _value_state(df, c, k)[1].alias("bad"))
             for c, k in present.items()
         ]
-        rows = df.select(F.to_json(F.struct(*df.columns)).alias("row_json"),
+        bad = [f["bad"] for f in flags]
+        rows = df.where(reduce(lambda a, b: a | b, bad)).select(F.to_json(F.struct(*df.columns)).alias("row_json"),
                          F.explode(F.array(*flags)).alias("f"))
         frames.append(rows.where(F.col("f.bad")).select(
             F.lit(feed).alias("feed"), "f.column_name", "f.raw_value", "row_json"

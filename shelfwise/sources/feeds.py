@@ -1,20 +1,20 @@
-"""The six raw retail feeds: declared schemas and readers.
+"""The raw retail feeds: declared schemas and readers.
 
 Feeds arrive as text the way the chain's exports deliver them (CSV files, a
 JSON array for the catalog, or Parquet with text columns).  Readers never infer
 types: every feed has a declared schema, and the cleaning operators parse text
 into typed values.  `_seq` is a feed's row position where "first" or "last"
-matters.
+matters; a feed that lacks it and is a single file is numbered in file order.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.sources.files import path_exists
+
 _S = T.StringType()
 _D = T.DoubleType()
 _L = T.LongType()
@@ -47,8 +47,15 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "inventory_daily": _schema(
         ("date", _S), ("store_id", _S), ("sku_id", _S), ("on_hand_close", _S), ("_seq", _L)
     ),
+    "goods_receipts": _schema(
+        ("receipt_id", _L), ("po_id", _S), ("received_date", _S), ("received_qty", _S),
+        ("final_delivery", _S), ("_seq", _L),
+    ),
+    "case_packs": _schema(("sku_id", _S), ("units_per_case", _D), ("_seq", _L)),
+    "shelf_capacity": _schema(("store_id", _S), ("sku_id", _S), ("max_store_capacity", _S), ("_seq", _L)),
 }
 
+# The feeds that every run needs; the others serve ordering only.
 FEEDS: tuple[str, ...] = (
     "sales_daily", "inventory_daily", "calendar", "products", "stores", "purchase_orders",
 )
@@ -76,24 +83,20 @@ DATE_COLUMN: dict[str, str | None] = {
 _EXTENSIONS = (".parquet", ".csv", ".json")
 
 
-def feed_path(data_dir: str, feed: str) -> str:
+def feed_path(spark: SparkSession, data_dir: str, feed: str) -> str:
     """Locate `<feed>.parquet|.csv|.json` in `data_dir`; raise if none exists."""
     for ext in _EXTENSIONS:
-        p = os.path.join(data_dir, feed + ext)
-        if os.path.exists(p):
+        p = f"{data_dir.rstrip('/')}/{feed}{ext}"
+        if path_exists(spark, p):
             return p
     raise FileNotFoundError(f"feed {feed!r} not found in {data_dir}")
 
 
-def _read_any(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+def _read_any(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read
-    if schema is not None and path.endswith(".parquet"):
-        # A declared schema skips the job that reads Parquet footers to infer one;
-        # columns missing from the file read as NULL.
-        return reader.schema(schema).parquet(path)
     if path.endswith(".csv"):
-        # CSV is text: read every column as a string by header name.
-        df = reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # CSV is text: read every column as a string by header name.  Quoted values may hold line breaks.
+        df = reader.options(header=True, multiLine=True, escape='"').csv(path)
         # Export tools add index columns named "Unnamed: 0"; Spark names blank headers _c<n>.
         drop = [c for c in df.columns if c.lower().startswith("unnamed") or c.startswith("_c")]
         return df.drop(*drop)
@@ -107,12 +110,18 @@ def read_feed(spark: SparkSession, path: str, feed: str, declared: bool = True)
 
     With `declared=True` the result has exactly the feed's declared columns and
     types: present columns are cast (text stays text), absent optional columns
-    are NULL.  With `declared=False` the feed is returned as read.
+    are NULL.  An absent `_seq` is the row's position in the file; several files
+    have no order among them, which is an error.  With `declared=False` the feed
+    is returned as read.
     """
-    df = _read_any(spark, path, FEED_SCHEMAS[feed] if declared else None)
+    df = _read_any(spark, path)
     if not declared:
         return df
     schema = FEED_SCHEMAS[feed]
+    if "_seq" in schema.names and "_seq" not in df.columns:
+        if len(df.inputFiles()) > 1:
+            raise ValueError(f"feed {feed!r} lacks _seq, and its rows have no order across several files")
+        df = df.withColumn("_seq", F.monotonically_increasing_id())
     present = set(df.columns)
     cols = []
     for f in schema.fields:
@@ -124,7 +133,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, declared: bool = True)
 
 
 class RawFeeds:
-    """The six raw feeds of one run, as lazy DataFrames opened on first use."""
+    """The raw feeds of one run, as lazy DataFrames opened on first use."""
 
     def __init__(self, opener=None, **frames: DataFrame):
         self._opener = opener
@@ -140,11 +149,11 @@ class RawFeeds:
     def __getattr__(self, feed: str) -> DataFrame:
         if feed.startswith("_"):
             raise AttributeError(feed)
-        if feed not in FEEDS:
+        if feed not in FEED_SCHEMAS:
             raise AttributeError(feed)
         return self.get(feed)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, declared: bool = True) -> RawFeeds:
-    """The six feeds of `data_dir` (`<feed>.parquet`, `.csv` or `.json`), each read on first use."""
-    return RawFeeds(lambda f: read_feed(spark, feed_path(data_dir, f), f, declared))
+    """The feeds of `data_dir` (`<feed>.parquet`, `.csv` or `.json`), each read on first use."""
+    return RawFeeds(lambda f: read_feed(spark, feed_path(spark, data_dir, f), f, declared))

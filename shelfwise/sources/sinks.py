@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.files import full_path
+
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -31,14 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Default location of a named output table under the shared folder."""
-    return os.path.join(shared_dir(spark), "shelfwise", "tables", name)
+def input_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the folder of feeds that a table was made from."""
+    return hashlib.sha1(full_path(spark, data_dir).encode()).hexdigest()[:12]
 
 
-def run_location(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run's intermediate data under the shared folder."""
-    return os.path.join(shared_dir(spark), "shelfwise", "runs", f"{name}-{uuid.uuid4().hex}")
+def tables_folder(spark: SparkSession, data_dir: str) -> str:
+    """Default folder, in the shared one, for tables made from the feeds in `data_dir`."""
+    return os.path.join(shared_dir(spark), "shelfwise", "tables", input_tag(spark, data_dir))
 
 
 def write_table(

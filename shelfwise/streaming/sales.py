@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import clean_sales_lines
 from shelfwise.sources.feeds import FEED_SCHEMAS
+from shelfwise.sources.files import is_file
 from shelfwise.streaming.tables import read_keyed_table, table_exists, upsert_by_partition
 
 DAILY_SALES_COLUMNS = ("date", "store_id", "sku_id", "units_sold", "lines_received")
@@ -28,11 +29,9 @@ def landing_stream(spark: SparkSession, source: str, feed: str, fmt: str = "parq
     A single file is streamed through a glob that matches only it, because the
     file source discovers files under a folder.
     """
-    import os
-
-    if os.path.isfile(source):
-        head, tail = os.path.split(source)
-        source = os.path.join(head, f"[{tail[0]}]{tail[1:]}")
+    if is_file(spark, source):
+        head, _, tail = source.rpartition("/")
+        source = f"{head}/[{tail[0]}]{tail[1:]}"
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -14,33 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.files import names_in, path_exists
 from shelfwise.sources.sinks import shared_dir
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists, on any file system Spark can reach."""
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed Parquet table (with a _SUCCESS marker or data) exists at `path`."""
-    return path_exists(spark, path) and (
-        path_exists(spark, path + "/_SUCCESS") or bool(_list(spark, path))
-    )
-
-
-def _list(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    """Whether a write to the table at `path` ever finished; leftovers of a killed first one don't count."""
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 def upsert_by_partition(
@@ -61,7 +41,8 @@ def upsert_by_partition(
     spark = batch.sparkSession
     cols = batch.columns
     touched = batch.select(partition_col).distinct()
-    if not table_exists(spark, path):
+    exists = table_exists(spark, path)
+    if not exists:
         merged = batch
     else:
         stored = spark.read.parquet(path).select(*cols)
@@ -80,7 +61,7 @@ def upsert_by_partition(
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if exists else "static")
         .partitionBy(partition_col)
         .parquet(path)
     )
@@ -94,7 +75,7 @@ def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
     """Completed snapshot versions under `path`, ascending."""
     out = []
-    for name in _list(spark, path):
+    for name in names_in(spark, path):
         if name.startswith("v=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
             out.append(int(name[2:]))
     return sorted(out)

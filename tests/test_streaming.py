@@ -27,7 +27,7 @@ def _slices(folder):
 
 
 def test_sales_stream_resumes_without_loss_or_double_count(spark, sf_odd, scratch):
-    raw = read_feed(spark, feed_path(sf_odd, "sales_daily"), "sales_daily")
+    raw = read_feed(spark, feed_path(spark, sf_odd, "sales_daily"), "sales_daily")
     staged = os.path.join(scratch, "staged")
     _land(raw, staged, "loaded_at", 4)
     landing = os.path.join(scratch, "landing")
@@ -52,7 +52,7 @@ def test_sales_stream_resumes_without_loss_or_double_count(spark, sf_odd, scratc
 
 
 def test_inventory_stream_keeps_highest_seq_and_alerts(spark, sf_odd, scratch):
-    raw = read_feed(spark, feed_path(sf_odd, "inventory_daily"), "inventory_daily")
+    raw = read_feed(spark, feed_path(spark, sf_odd, "inventory_daily"), "inventory_daily")
     staged = os.path.join(scratch, "staged")
     # Land in descending _seq order, so later files carry older readings.
     _land(raw, staged, F.col("_seq").desc(), 3)
@@ -71,7 +71,7 @@ def test_inventory_stream_keeps_highest_seq_and_alerts(spark, sf_odd, scratch):
 
 
 def test_order_master_merge_is_idempotent(spark, sf_odd, scratch):
-    raw = read_feed(spark, feed_path(sf_odd, "purchase_orders"), "purchase_orders")
+    raw = read_feed(spark, feed_path(spark, sf_odd, "purchase_orders"), "purchase_orders")
     master = os.path.join(scratch, "master")
     mid = raw.agg(F.percentile_approx("_seq", 0.5)).first()[0]
     first = raw.where(F.col("_seq") <= mid)
