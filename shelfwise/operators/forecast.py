@@ -237,6 +237,18 @@ def forecast_scorecard(backtest: DataFrame) -> DataFrame:
     ).select("r.*")
 
 
+def store_scorecard(backtest: DataFrame) -> DataFrame:
+    """WAPE, MAPE and bias of both forecasts per store, 3 decimals; a missing naive forecast counts as 0."""
+    a = F.col("units_sold")
+    models = {"seasonal_naive": F.coalesce(F.col("forecast_naive"), F.lit(0.0)), "regression": F.col("forecast_reg")}
+    scores = backtest.groupBy("store_id").agg(*[
+        F.struct(F.lit(m).alias("model"), rnd(wape(a, f), 3).alias("wape"), rnd(mape(a, f), 3).alias("mape"),
+                 rnd(bias(a, f), 3).alias("bias")).alias(m)
+        for m, f in models.items()
+    ])
+    return scores.select("store_id", F.explode(F.array(*models)).alias("s")).select("store_id", "s.*")
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number the rows of a small result 1..n in `order`.
 

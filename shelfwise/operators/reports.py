@@ -7,7 +7,7 @@ exactly as 3-decimal decimals, so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parse import utc_date
@@ -248,3 +248,22 @@ def executive_kpis(fact_sales: DataFrame, fact_inventory: DataFrame, lines: Data
         F.count(F.when(F.col("risk_segment") == STOCKOUT_RISK, F.lit(1))).cast("double").alias("value"),
     )
     return sales.unionByName(served).unionByName(stock).unionByName(at_risk)
+
+
+def stockout_episodes(stock: DataFrame, last_day: Column) -> DataFrame:
+    """Each unbroken run of stockout days per series, from `facts.stock_days`.
+
+    `unread_days` lie before the series' first reading, where zero stock is only
+    assumed; an episode that reaches `last_day` is ongoing.
+    """
+    series = Window.partitionBy(*K)
+    first_read = F.min(F.when(F.col("on_hand_close").isNotNull(), F.col("date"))).over(series)
+    unread = F.coalesce(F.col("date") < first_read, F.lit(True))
+    out = stock.select(*K, "date", "stockout_flag", unread.alias("unread")).where("stockout_flag = 1")
+    # Day minus rank stays the same as long as no day is missing.
+    run = F.date_sub("date", F.row_number().over(series.orderBy("date")))
+    return out.withColumn("run", run).groupBy(*K, "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"), F.count_if("unread").alias("unread_days"),
+        (F.max("date") == last_day).alias("ongoing"),
+    ).drop("run")

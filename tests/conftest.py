@@ -9,7 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ["stores", "products", "calendar", "purchase_orders", "sales_daily", "inventory_daily"]
+FEEDS = ["stores", "products", "calendar", "purchase_orders", "sales_daily", "inventory_daily",
+         "goods_receipts", "case_packs", "shelf_capacity"]
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, facts, forecast, policy, replenishment, reports, risk
+from shelfwise.plans import queries
 
 D = dt.date
 
@@ -249,3 +250,27 @@ def test_box_stats_small(spark):
         5, 2.0, 3.0, 4.0, 1.0, 4.0, 1)
     empty = reports.box_stats(df.where(F.lit(False))).first()
     assert empty["n"] == 0 and empty["q1"] is None and empty["outliers"] is None
+
+
+def test_scores_per_store(spark):
+    rows = [("A", 10.0, None, 8.0), ("A", 0.0, 1.0, 1.0), ("B", 4.0, 4.0, 5.0)]
+    df = spark.createDataFrame(rows, "store_id string, units_sold double, forecast_naive double, forecast_reg double")
+    got = {(r["store_id"], r["model"]): (r["wape"], r["mape"], r["bias"]) for r in forecast.store_scorecard(df).collect()}
+    assert got == {
+        ("A", "seasonal_naive"): (1.1, 1.0, -0.9), ("A", "regression"): (0.3, 0.2, -0.1),
+        ("B", "seasonal_naive"): (0.0, 0.0, 0.0), ("B", "regression"): (0.25, 0.25, 0.25),
+    }
+
+
+def test_grid_clips_rows_outside_its_bounds(spark):
+    days = [("A", 1, 1.0), ("A", 4, 4.0), ("A", 9, 9.0), ("B", 1, 1.0), ("C", 9, 9.0)]
+    daily = spark.createDataFrame(
+        [(s, "K", D(2026, 1, d), v) for s, d, v in days], "store_id string, sku_id string, date date, units_sold double")
+    grid = facts.complete_daily_grid(facts.by_series(daily), ["units_sold"], "2026-01-03", "2026-01-05").collect()
+    got = {(r["store_id"], r["date"].day): r["units_sold"] for r in grid}
+    assert len(grid) == 9 and got == {(s, d): 4.0 if (s, d) == ("A", 4) else None for s in "ABC" for d in (3, 4, 5)}
+
+
+def test_sales_fact_scans_the_lines_once(spark, sf_small):
+    plan = queries.build_fact_sales(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("units_sold#") > 0 and plan.count("true_demand_units") == plan.count("loaded_at") == 1

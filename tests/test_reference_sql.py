@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import curate, dashboard, planning, queries, streams
+from shelfwise.plans import curate, dashboard, planning, queries, streams, supply
 from shelfwise.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same
 from tests.conftest import duck_over
 
-MODULES = (queries, streams, planning, curate, dashboard)
+MODULES = (queries, streams, planning, curate, dashboard, supply)
 
 
 def query_named(name: str):
