@@ -20,6 +20,7 @@ from shelfwise.llm.links import settled
 from shelfwise.llm.rolling import word_items
 
 STEP, SIZES, RANK = 4, (16, 24, 32, 48, 64), 256
+PART = 256  # passages multiplied at once: neighbours share most of their terms
 _PASSAGES = "doc_id long, at long, size int, before int, words binary"
 
 
@@ -49,14 +50,25 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[at] == words, at, -1)
 
-    def vectors(self, passages: list[np.ndarray], weight: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors over the terms; words that are no terms count in the length only."""
-        out = np.zeros((len(passages), len(self.terms) + 1), np.float32)
+    def vectors(self, passages: list[np.ndarray], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the terms that occur, and the passages' TF-IDF vectors over these alone.
+
+        Other words share one last number; they count in the length only.
+        """
         rows = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
-        found = self.find(np.concatenate(passages))
-        np.add.at(out, (rows, found), weight[found])
-        out[:, -1] = np.sqrt(out[:, -1] * weight[-1])  # as if they were all different
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+        found = self.find(np.concatenate(passages)) % len(weight)
+        terms, columns = np.unique(found, return_inverse=True)
+        out = np.zeros((len(passages), len(terms)), np.float32)
+        np.add.at(out, (rows, columns), weight[found])
+        others = terms == len(self.terms)
+        out[:, others] = np.sqrt(out[:, others] * weight[-1])  # as if they were all different
+        return terms, out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+    def project(self, passages: list[np.ndarray], weight: np.ndarray, space: np.ndarray) -> np.ndarray:
+        """The passages' unit vectors in the latent space."""
+        terms, vectors = self.vectors(passages, weight)
+        near = vectors @ space[terms]
+        return near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -128,8 +140,8 @@ def _add_up(rows: pa.Table) -> pa.Table:
 def _latent_space(passages: DataFrame, benchmark: Benchmark, weight: np.ndarray, rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors of the TF-IDF matrix of all passages and items."""
     rng = np.random.default_rng(11)
-    own = benchmark.vectors(benchmark.passages, weight)
-    basis = rng.standard_normal((own.shape[1], min(RANK, own.shape[1]))).astype(np.float32)
+    known, own = benchmark.vectors(benchmark.passages, weight)
+    basis = rng.standard_normal((len(weight), min(RANK, len(weight)))).astype(np.float32)
     for _ in range(rounds):
         basis = np.linalg.qr(basis)[0]
 
@@ -138,15 +150,17 @@ def _latent_space(passages: DataFrame, benchmark: Benchmark, weight: np.ndarray,
             for batch in batches:
                 rows = batch.select(["words", "before", "size"]).to_pydict().values()
                 windows = [_window(*r) for r in zip(*rows)]
-                for k in range(0, len(windows), 1024):
-                    part = benchmark.vectors(windows[k : k + 1024], weight)
-                    product += part.T @ (part @ basis)
+                for k in range(0, len(windows), PART):
+                    terms, part = benchmark.vectors(windows[k : k + PART], weight)
+                    product[terms] += part.T @ (part @ basis[terms])
             blocks = [product[k : k + 256].tobytes() for k in range(0, len(product), 256)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], names=["block", "sums"])
 
         partial = passages.mapInArrow(multiply, "block int, sums binary")
         total = partial.groupBy("block").applyInArrow(_add_up, "block int, sums binary").orderBy("block").collect()
-        basis = own.T @ (own @ basis) / len(own)
+        items = own.T @ (own @ basis[known]) / len(own)
+        basis = np.zeros_like(basis)
+        basis[known] = items
         if len(total):  # both sides count alike, or a passage found everywhere would crowd items out
             corpus = np.frombuffer(b"".join(r["sums"] for r in total), np.float32).reshape(basis.shape)
             basis += corpus * np.linalg.norm(basis) / max(np.linalg.norm(corpus), 1e-9)
@@ -182,16 +196,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, share
     answers = [np.unique(a if len(a) else p[np.argsort(-weight[known.find(p)], kind="stable")[: -(-len(p) // 3)]]) for p, a in zip(known.passages, known.answers)]
     passages = settled(docs.mapInArrow(_candidate_passages(known, weight, cosine, answers), _PASSAGES))
     space = _latent_space(passages, known, weight)
-    latent = known.vectors(known.passages, weight) @ space
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    latent = known.project(known.passages, weight, space)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hits = batch.to_pydict(), []
-            for k in range(0, batch.num_rows, 1024):
-                part = [rows[c][k : k + 1024] for c in ("doc_id", "at", "size", "words", "before")]
-                near = known.vectors([_window(w, b, s) for _, _, s, w, b in zip(*part)], weight) @ space
-                near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
+            for k in range(0, batch.num_rows, PART):
+                part = [rows[c][k : k + PART] for c in ("doc_id", "at", "size", "words", "before")]
+                near = known.project([_window(w, b, s) for _, _, s, w, b in zip(*part)], weight, space)
                 close = (near @ latent.T >= cosine) & (np.array(part[2])[:, None] == known.sizes)
                 for i, j in np.argwhere(close).tolist():
                     words, item = np.frombuffer(part[3][i], np.uint64), known.passages[j]
