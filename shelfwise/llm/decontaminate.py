@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.llm.links import settled
-from shelfwise.llm.rolling import word_items
+from shelfwise.llm.rolling import byte_items, prefix_sums, span_hashes, word_items, word_spans
 
 STEP, SIZES, RANK = 4, (16, 24, 32, 48, 64), 256
+READ_BYTES = 1 << 18  # text read at once
 PART = 256  # passages multiplied at once: neighbours share most of their terms
 _PASSAGES = "doc_id long, at long, size int, before int, words binary"
 
@@ -71,6 +72,24 @@ class Benchmark:
         return near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
 
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Some neighbouring documents at a time: identifiers, all their words, and where each one's words begin.
+
+    The last document's end follows.  Small documents are read together since
+    NumPy is slow on many small arrays; a long one is read alone and whole.
+    """
+    for batch in batches:
+        ids, texts = batch["doc_id"].to_pylist(), [(t or "").lower().encode() for t in batch["text"].to_pylist()]
+        offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
+        parts = np.flatnonzero(np.diff(offsets // READ_BYTES, prepend=-1))
+        for a, b in zip(parts.tolist(), [*parts[1:].tolist(), len(texts)]):
+            if a < b:
+                data = b" ".join(texts[a:b])
+                starts, ends = word_spans(data)
+                words = span_hashes(prefix_sums(byte_items(data)), starts, ends)
+                yield ids[a:b], words, np.searchsorted(starts, offsets[a : b + 1] - offsets[a])
+
+
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence."""
     best = np.zeros(len(b) + 1, np.int64)
@@ -83,14 +102,14 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 def _document_frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(len(benchmark.terms) + 1, np.int64), 0
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                seen[np.unique(benchmark.find(_words(text)))] += 1
-                n += 1
+        for ids, words, begins in _read(batches):
+            pairs = np.repeat(np.arange(len(ids)), np.diff(begins)) * len(seen) + benchmark.find(words) % len(seen)
+            seen += np.bincount(np.unique(pairs) % len(seen), minlength=len(seen))
+            n += len(ids)
         seen[-1] = n
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], names=["term", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counted = docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(len(benchmark.terms) + 1)
     seen[counted["term"]] = counted["n"]
     return seen[:-1], int(seen[-1])
@@ -107,21 +126,22 @@ def _candidate_passages(benchmark: Benchmark, weight: np.ndarray, cosine: float,
     asked = {int(size): min(-(-len(answers[k]) // 2) for k in np.flatnonzero(benchmark.sizes == size)) for size in np.unique(benchmark.sizes)}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for ids, words, begins in _read(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                words = _words(text)
-                found = benchmark.find(words)
-                total = np.concatenate([[0], np.cumsum(energy[found])])
-                inside = np.concatenate([[0], np.cumsum(np.where(found >= 0, energy[found], 0))])
-                answering = np.concatenate([[0], np.cumsum((found >= 0) & in_answer[found])])
-                for size, least in asked.items():
-                    starts = np.arange(0, max(1, len(words) - size + STEP), STEP)
-                    ends = np.minimum(starts + size, len(words))
-                    first, last = np.maximum(starts - size // 4, 0), np.minimum(ends + size // 4, len(words))
-                    fits = answering[last] - answering[first] >= max(least, 1)
-                    fits &= inside[ends] - inside[starts] >= np.maximum(cosine**2 * (total[ends] - total[starts]), 1e-9)
-                    rows += [(doc_id, a, size, s - a, words[a:b].tobytes()) for s, a, b in zip(starts[fits].tolist(), first[fits].tolist(), last[fits].tolist())]
+            found = benchmark.find(words)
+            total = np.concatenate([[0], np.cumsum(energy[found])])
+            inside = np.concatenate([[0], np.cumsum(np.where(found >= 0, energy[found], 0))])
+            answering = np.concatenate([[0], np.cumsum((found >= 0) & in_answer[found])])
+            for size, least in asked.items():
+                windows = np.maximum(1, -(-(np.diff(begins) - size + STEP) // STEP))
+                doc = np.repeat(np.arange(len(ids)), windows)
+                starts = begins[doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(windows) - windows, windows))
+                ends = np.minimum(starts + size, begins[doc + 1])
+                first, last = np.maximum(starts - size // 4, begins[doc]), np.minimum(ends + size // 4, begins[doc + 1])
+                fits = answering[last] - answering[first] >= max(least, 1)
+                fits &= inside[ends] - inside[starts] >= np.maximum(cosine**2 * (total[ends] - total[starts]), 1e-9)
+                places = zip(*(x[fits].tolist() for x in (doc, begins[doc], starts, first, last)))
+                rows += [(ids[d], a - begin, size, s - a, words[a:b].tobytes()) for d, begin, s, a, b in places]
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["doc_id", "at", "size", "before", "words"])
 
