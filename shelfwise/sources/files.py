@@ -32,3 +32,9 @@ def full_path(spark: SparkSession, path: str) -> str:
     """`path` with its file system's name, from the root: one spelling for each place."""
     fs, p = _opened(spark, path)
     return fs.makeQualified(p).toString()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has just written itself."""
+    fs, p = _opened(spark, path)
+    fs.delete(p, True)

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import clean_inventory_readings
+from shelfwise.sources.files import path_exists
 from shelfwise.streaming.sales import _run, landing_stream
 from shelfwise.streaming.tables import read_keyed_table, table_exists, upsert_by_partition
 
 SNAPSHOT_COLUMNS = ("date", "store_id", "sku_id", "on_hand_close", "_seq")
 ALERT_COLUMNS = ("date", "store_id", "sku_id", "_seq")
 ALERT_TABLE_COLUMNS = ("date", "store_id", "sku_id", "_seq", "active")
-EVENT_COLUMNS = ("date", "store_id", "sku_id", "_seq", "status", "batch_id")
 KEY = ["date", "store_id", "sku_id"]
 
 
@@ -60,6 +60,19 @@ def ingest_inventory_stream(
     return _run(readings.writeStream.foreachBatch(merge), checkpoint, available_now, timeout)
 
 
+def _new_events(spark: SparkSession, state: DataFrame, alerts_path: str) -> DataFrame:
+    """Alerts raised and withdrawn by the current `state` of some keys, against the alert table."""
+    before = state.limit(0)
+    if table_exists(spark, alerts_path):
+        before = read_keyed_table(spark, alerts_path, ALERT_TABLE_COLUMNS).where(F.col("active"))
+    joined = state.join(before.select(*KEY, F.col("_seq").alias("_was_seq")), KEY, "left")
+    raised = joined.where(F.col("active") & (F.col("_was_seq").isNull() | (F.col("_was_seq") != F.col("_seq"))))
+    withdrawn = joined.where(~F.col("active") & F.col("_was_seq").isNotNull())
+    return raised.select(*ALERT_COLUMNS, F.lit("raised").alias("status")).unionByName(
+        withdrawn.select(*KEY, F.col("_was_seq").alias("_seq"), F.lit("withdrawn").alias("status"))
+    )
+
+
 def stream_stockout_alerts(
     spark: SparkSession,
     source: str,
@@ -77,8 +90,7 @@ def stream_stockout_alerts(
     A key is alerted when its winning reading is exactly 0.  A later recount
     that is not 0 withdraws it.  The alert table keeps every touched key with
     an `active` flag, so a withdrawal is an update, never a delete.  Events are
-    written per batch id, so a replayed batch rewrites the same events instead
-    of adding copies.
+    written once per batch id, so a replayed batch neither adds nor loses any.
     """
     readings = landing_stream(spark, source, "inventory_daily", fmt, max_files_per_trigger)
 
@@ -92,22 +104,10 @@ def stream_stockout_alerts(
         state = current.select(
             *KEY, "_seq", F.coalesce(F.col("on_hand_close") == 0, F.lit(False)).alias("active")
         ).checkpoint(eager=True)
-        if table_exists(spark, alerts_path):
-            before = read_keyed_table(spark, alerts_path, ALERT_TABLE_COLUMNS).join(
-                winners.select(*KEY), KEY, "left_semi"
-            ).where(F.col("active"))
-        else:
-            before = state.limit(0)
-        before = before.select(*KEY, F.col("_seq").alias("_was_seq")).checkpoint(eager=True)
-        joined = state.join(before, KEY, "left")
-        raised = joined.where(F.col("active") & (F.col("_was_seq").isNull() | (F.col("_was_seq") != F.col("_seq"))))
-        withdrawn = joined.where(~F.col("active") & F.col("_was_seq").isNotNull())
-        events = raised.select(*ALERT_COLUMNS, F.lit("raised").alias("status")).unionByName(
-            withdrawn.select(*KEY, F.col("_was_seq").alias("_seq"), F.lit("withdrawn").alias("status"))
-        )
-        events.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*EVENT_COLUMNS).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(events_path)
+        # Events compare with the alerts before this batch, so they are complete before those change.
+        events_folder = f"{events_path}/batch_id={batch_id}"
+        if not path_exists(spark, f"{events_folder}/_SUCCESS"):
+            _new_events(spark, state, alerts_path).write.mode("overwrite").parquet(events_folder)
         upsert_by_partition(state.select(*ALERT_TABLE_COLUMNS), alerts_path, KEY, "date")
 
     return _run(readings.writeStream.foreachBatch(merge), checkpoint, available_now, timeout)

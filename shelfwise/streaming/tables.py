@@ -2,8 +2,10 @@
 
 `upsert_by_partition` replaces rows by key inside the date partitions a batch
 touches and rewrites only those partitions (dynamic partition overwrite).
-The new partition contents are checkpointed first, so the write never reads
-files it is replacing.  `write_snapshot` / `latest_snapshot` keep whole-table
+The new partition contents are written beside the table first, as one complete
+version; a write that was stopped halfway is repeated from there by the next
+job that opens the table, so no partition is ever lost.  `write_snapshot` /
+`latest_snapshot` keep whole-table
 versions for small masters whose every row may change.
 """
 
@@ -14,15 +16,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.files import names_in, path_exists
-from shelfwise.sources.sinks import shared_dir
+from shelfwise.sources.files import names_in, path_exists, remove_folder
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a write to the table at `path` ever finished; leftovers of a killed first one don't count."""
+def table_exists(spark: SparkSession, path: str, partition_col: str = "date") -> bool:
+    """Whether the table at `path` holds anything, after completing a write that was stopped.
+
+    Leftovers of a first write that never got as far as a complete version don't count.
+    """
+    _finish_upsert(spark, path, partition_col)
     return path_exists(spark, path + "/_SUCCESS")
 
 
+def _finish_upsert(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Put the newest complete version of changed partitions in the table, unless that is done."""
+    staged, done = snapshot_versions(spark, f"{path}_changes"), snapshot_versions(spark, f"{path}_done")
+    if not staged or done and staged[-1] <= done[-1]:
+        return
+    (
+        spark.read.parquet(f"{path}_changes/v={staged[-1]}")
+        .repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if done else "static")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    write_snapshot(spark.range(1), f"{path}_done", staged[-1])
+
+
 def upsert_by_partition(
     batch: DataFrame,
     path: str,
@@ -41,7 +62,7 @@ def upsert_by_partition(
     spark = batch.sparkSession
     cols = batch.columns
     touched = batch.select(partition_col).distinct()
-    exists = table_exists(spark, path)
+    exists = table_exists(spark, path, partition_col)
     if not exists:
         merged = batch
     else:
@@ -56,15 +77,11 @@ def upsert_by_partition(
             incoming = batch.join(blocked, list(keys), "left_anti")
         kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(incoming.select(*cols))
-    # Materialize before writing so the overwrite never reads the files it replaces.
-    shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if exists else "static")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    used = [int(name[2:]) for kind in ("changes", "done") for name in names_in(spark, f"{path}_{kind}") if name.startswith("v=")]
+    version = max(used, default=-1) + 1
+    write_snapshot(merged, f"{path}_changes", version)
+    _finish_upsert(spark, path, partition_col)
+    remove_folder(spark, f"{path}_changes/v={version}")
 
 
 def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

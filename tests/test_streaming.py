@@ -11,7 +11,7 @@ from shelfwise.operators import cleaning, facts
 from shelfwise.plans import streams
 from shelfwise.plans.model import RetailData
 from shelfwise.sources.feeds import feed_path, read_feed
-from shelfwise.streaming import incremental, inventory, orders, sales
+from shelfwise.streaming import incremental, inventory, orders, sales, tables
 from tests.compare import assert_same
 
 
@@ -119,3 +119,29 @@ def test_refresh_applies_lines_that_land_after_a_finished_run(spark, sf_small, s
     got = streams.refresh_fact_sales_incremental(spark, feeds, batches=2).toPandas()
     r = RetailData(spark, sf_small)
     assert_same(got, facts.fact_sales(r.sales_lines, r.calendar, r.products).toPandas())
+
+
+def test_stopped_table_write_is_completed(spark, scratch):
+    table = os.path.join(scratch, "table")
+    rows = spark.createDataFrame([("a", 1, "2026-01-05"), ("b", 2, "2026-01-06")], "k string, n int, date string")
+    rows = rows.withColumn("date", F.col("date").cast("date"))
+    # A first write that stopped early leaves a folder without any complete version.
+    os.makedirs(os.path.join(table, "date=2026-01-05"))
+    assert not tables.table_exists(spark, table)
+    tables.upsert_by_partition(rows, table, ["k", "date"], "date")
+    # The next one stops after its version is complete, with a partition already taken away.
+    tables.write_snapshot(rows.where("k = 'a'").withColumn("n", F.lit(5)), table + "_changes", 1)
+    os.rename(os.path.join(table, "date=2026-01-05"), os.path.join(scratch, "taken"))
+    assert tables.table_exists(spark, table)
+    got = {(r.k, r.n) for r in tables.read_keyed_table(spark, table, ["k", "n"]).collect()}
+    assert got == {("a", 5), ("b", 2)}
+
+
+def test_replayed_batch_keeps_its_alert_events(spark, scratch):
+    landing, events = os.path.join(scratch, "landing"), os.path.join(scratch, "events")
+    columns = "date string, store_id string, sku_id string, on_hand_close string, loaded_at timestamp, _seq bigint"
+    spark.createDataFrame([("2026-01-05", "ST000001", "SKU00001", "0", None, 1)], columns).write.parquet(landing)
+    paths = [os.path.join(scratch, name) for name in ("snapshot", "alerts")]
+    for checkpoint in ("first", "again"):  # a fresh checkpoint replays batch 0
+        inventory.stream_stockout_alerts(spark, landing, *paths, events, os.path.join(scratch, checkpoint))
+        assert [(r.status, r.batch_id) for r in spark.read.parquet(events).collect()] == [("raised", 0)]
