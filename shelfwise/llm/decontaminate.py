@@ -1,11 +1,14 @@
 """Find documents that hold benchmark text, copied or reworded, by latent semantic retrieval.
 
-Windows of document words whose TF-IDF weight lies largely on the benchmark's
-own terms become passages: a window with less weight there cannot have the
-required cosine with any item.  A distributed randomised SVD of passages and
-items gives a latent space, in which each passage looks up similar items.  A
-longest common subsequence of words, and the presence of the item's answer,
-decide.
+Windows of document words that lie largely on the benchmark's own terms become
+passages: a window with fewer of them cannot have the required cosine with any
+item.  A distributed randomised SVD of passages and items gives a latent space,
+in which each passage looks up similar items.  A longest common subsequence of
+words, and the presence of the item's answer, decide.
+
+All words weigh the same in windows and cosines.  Weights by rarity in the
+documents would hide an item that many of them hold, since its words are common
+then.
 """
 
 from __future__ import annotations
@@ -51,23 +54,23 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[at] == words, at, -1)
 
-    def vectors(self, passages: list[np.ndarray], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the terms that occur, and the passages' TF-IDF vectors over these alone.
+    def vectors(self, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the terms that occur, and the passages' unit vectors over these alone.
 
-        Other words share one last number; they count in the length only.
+        Entries grow with the root of a term's count, so that every word adds
+        the same to the squared length.  Other words share one last number.
         """
         rows = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
-        found = self.find(np.concatenate(passages)) % len(weight)
+        found = self.find(np.concatenate(passages)) % (len(self.terms) + 1)
         terms, columns = np.unique(found, return_inverse=True)
         out = np.zeros((len(passages), len(terms)), np.float32)
-        np.add.at(out, (rows, columns), weight[found])
-        others = terms == len(self.terms)
-        out[:, others] = np.sqrt(out[:, others] * weight[-1])  # as if they were all different
+        np.add.at(out, (rows, columns), 1)
+        out = np.sqrt(out)
         return terms, out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
-    def project(self, passages: list[np.ndarray], weight: np.ndarray, space: np.ndarray) -> np.ndarray:
+    def project(self, passages: list[np.ndarray], space: np.ndarray) -> np.ndarray:
         """The passages' unit vectors in the latent space."""
-        terms, vectors = self.vectors(passages, weight)
+        terms, vectors = self.vectors(passages)
         near = vectors @ space[terms]
         return near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
 
@@ -99,38 +102,37 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return int(best[-1])
 
 
-def _document_frequencies(docs: DataFrame, benchmark: Benchmark) -> tuple[np.ndarray, int]:
+def _document_frequencies(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
+    """Number of documents that hold each term."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.zeros(len(benchmark.terms) + 1, np.int64), 0
+        seen = np.zeros(len(benchmark.terms) + 1, np.int64)
         for ids, words, begins in _read(batches):
             pairs = np.repeat(np.arange(len(ids)), np.diff(begins)) * len(seen) + benchmark.find(words) % len(seen)
             seen += np.bincount(np.unique(pairs) % len(seen), minlength=len(seen))
-            n += len(ids)
-        seen[-1] = n
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], names=["term", "n"])
 
     counted = docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(len(benchmark.terms) + 1)
     seen[counted["term"]] = counted["n"]
-    return seen[:-1], int(seen[-1])
+    return seen[:-1]
 
 
-def _candidate_passages(benchmark: Benchmark, weight: np.ndarray, cosine: float, answers: list[np.ndarray]):
+def _candidate_passages(benchmark: Benchmark, cosines: np.ndarray, answers: list[np.ndarray]):
     """Windows that can match some item of their size, with some words around them.
 
-    They need enough of their weight on benchmark terms, and as many answer
-    words as the item with the fewest asks for.
+    They need enough benchmark terms for the least of the items' cosines, and
+    as many answer words as the item with the fewest asks for.
     """
-    energy = (weight**2).astype(np.float64)
     in_answer = np.isin(benchmark.terms, np.concatenate(answers))
     asked = {int(size): min(-(-len(answers[k]) // 2) for k in np.flatnonzero(benchmark.sizes == size)) for size in np.unique(benchmark.sizes)}
+    shares = {size: float(cosines[benchmark.sizes == size].min()) ** 2 for size in asked}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words, begins in _read(batches):
             rows = []
             found = benchmark.find(words)
-            total = np.concatenate([[0], np.cumsum(energy[found])])
-            inside = np.concatenate([[0], np.cumsum(np.where(found >= 0, energy[found], 0))])
+            inside = np.concatenate([[0], np.cumsum(found >= 0)])
             answering = np.concatenate([[0], np.cumsum((found >= 0) & in_answer[found])])
             for size, least in asked.items():
                 windows = np.maximum(1, -(-(np.diff(begins) - size + STEP) // STEP))
@@ -139,7 +141,7 @@ def _candidate_passages(benchmark: Benchmark, weight: np.ndarray, cosine: float,
                 ends = np.minimum(starts + size, begins[doc + 1])
                 first, last = np.maximum(starts - size // 4, begins[doc]), np.minimum(ends + size // 4, begins[doc + 1])
                 fits = answering[last] - answering[first] >= max(least, 1)
-                fits &= inside[ends] - inside[starts] >= np.maximum(cosine**2 * (total[ends] - total[starts]), 1e-9)
+                fits &= inside[ends] - inside[starts] >= np.maximum(shares[size] * (ends - starts), 1e-9)
                 places = zip(*(x[fits].tolist() for x in (doc, begins[doc], starts, first, last)))
                 rows += [(ids[d], a - begin, size, s - a, words[a:b].tobytes()) for d, begin, s, a, b in places]
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
@@ -157,11 +159,12 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
 
 
-def _latent_space(passages: DataFrame, benchmark: Benchmark, weight: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of all passages and items."""
+def _latent_space(passages: DataFrame, benchmark: Benchmark, rounds: int = 2) -> np.ndarray:
+    """Leading right singular vectors of the matrix of all passages and items."""
     rng = np.random.default_rng(11)
-    known, own = benchmark.vectors(benchmark.passages, weight)
-    basis = rng.standard_normal((len(weight), min(RANK, len(weight)))).astype(np.float32)
+    known, own = benchmark.vectors(benchmark.passages)
+    width = len(benchmark.terms) + 1
+    basis = rng.standard_normal((width, min(RANK, width))).astype(np.float32)
     for _ in range(rounds):
         basis = np.linalg.qr(basis)[0]
 
@@ -171,7 +174,7 @@ def _latent_space(passages: DataFrame, benchmark: Benchmark, weight: np.ndarray,
                 rows = batch.select(["words", "before", "size"]).to_pydict().values()
                 windows = [_window(*r) for r in zip(*rows)]
                 for k in range(0, len(windows), PART):
-                    terms, part = benchmark.vectors(windows[k : k + PART], weight)
+                    terms, part = benchmark.vectors(windows[k : k + PART])
                     product[terms] += part.T @ (part @ basis[terms])
             blocks = [product[k : k + 256].tobytes() for k in range(0, len(product), 256)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], names=["block", "sums"])
@@ -210,21 +213,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, share
     if not len(known.terms):
         return docs.sparkSession.createDataFrame([], schema)
     docs = docs.select("doc_id", "text")
-    seen, n = _document_frequencies(docs, known)
-    weight = np.log((n + 1) / (seen + 1)).astype(np.float32) + np.float32(0.01)
-    weight = np.append(weight, weight.mean())  # other words weigh as much as a term does on average
-    answers = [np.unique(a if len(a) else p[np.argsort(-weight[known.find(p)], kind="stable")[: -(-len(p) // 3)]]) for p, a in zip(known.passages, known.answers)]
-    passages = settled(docs.mapInArrow(_candidate_passages(known, weight, cosine, answers), _PASSAGES))
-    space = _latent_space(passages, known, weight)
-    latent = known.project(known.passages, weight, space)
+    seen = _document_frequencies(docs, known)
+    answers = [np.unique(a if len(a) else p[np.argsort(seen[known.find(p)], kind="stable")[: -(-len(p) // 3)]]) for p, a in zip(known.passages, known.answers)]
+    # an item much shorter than its window can't have a larger cosine with it than this root
+    cosines = np.minimum(cosine, np.sqrt([len(p) for p in known.passages] / known.sizes) - 1e-3)
+    passages = settled(docs.mapInArrow(_candidate_passages(known, cosines, answers), _PASSAGES))
+    space = _latent_space(passages, known)
+    latent = known.project(known.passages, space)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hits = batch.to_pydict(), []
             for k in range(0, batch.num_rows, PART):
                 part = [rows[c][k : k + PART] for c in ("doc_id", "at", "size", "words", "before")]
-                near = known.project([_window(w, b, s) for _, _, s, w, b in zip(*part)], weight, space)
-                close = (near @ latent.T >= cosine) & (np.array(part[2])[:, None] == known.sizes)
+                near = known.project([_window(w, b, s) for _, _, s, w, b in zip(*part)], space)
+                close = (near @ latent.T >= cosines) & (np.array(part[2])[:, None] == known.sizes)
                 for i, j in np.argwhere(close).tolist():
                     words, item = np.frombuffer(part[3][i], np.uint64), known.passages[j]
                     if 2 * np.isin(answers[j], words).sum() < len(answers[j]):

@@ -137,6 +137,15 @@ def test_benchmark_leaks(spark, docs):
     assert decontaminate.find_leaks(both, benchmark.where("item_id > 2")).count() == 0
 
 
+@pytest.mark.parametrize("every", [3, 2])
+def test_benchmark_item_in_many_documents(spark, every):
+    """An item that a third or half of the documents hold is found in each of them."""
+    items = [(k, _prose(100 + k, 20, 10**6)) for k in range(12)]
+    texts = [(d, _prose(1000 + d, 40, 10**6) + (f" {items[0][1]} " if d % every == 0 else " ") + _prose(5000 + d, 40, 10**6)) for d in range(300)]
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(d, 0) for d in range(0, 300, every)}
+
+
 def test_secrets(spark):
     # credentials made up for this test
     rng = random.Random(9)
