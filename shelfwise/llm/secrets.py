@@ -82,19 +82,23 @@ def randomness(tokens: DataFrame) -> DataFrame:
 def _random_tokens(tokens: DataFrame, rate: float) -> DataFrame:
     """Tokens left when Benjamini-Hochberg has rejected those that aren't random.
 
-    Works on a table of p-values rounded to hundredths of a power of ten, so
-    no global sort of tokens is needed.
+    A token weighs as much as its length, at most 40, over the mean of these:
+    between a half and two, so that one with a p-value over twice the rate is
+    always left.  Works on a table of p-values rounded to hundredths of a power
+    of ten, so no global sort of tokens is needed.
     """
-    scored = randomness(tokens).withColumn("weighted", F.least(F.lit(1.0), F.col("p") * 20 / F.col("length")))
+    scored = randomness(tokens).withColumn("weight", F.greatest(F.lit(20), F.least(F.lit(40), "length")) / 20)
+    scored = scored.withColumn("weighted", F.col("p") / F.col("weight"))
     scored = scored.withColumn("level", F.ceil(100 * F.log10(F.greatest("weighted", F.lit(1e-30)))).cast("int"))
-    levels = scored.groupBy("level").count().groupBy().agg(F.array_sort(F.collect_list(F.struct("level", "count"))).alias("levels"), F.sum("count").alias("total"))
+    levels = scored.groupBy("level").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    levels = levels.groupBy().agg(F.array_sort(F.collect_list(F.struct("level", "count"))).alias("levels"), F.sum("count").alias("total"), F.sum("weight").alias("weight"))
     # the highest level whose p-value is at most rate * rank / total
     cut = F.aggregate(
         "levels",
         F.struct(F.lit(0).cast("bigint").alias("rank"), F.lit(-10_000).alias("cut")),
         lambda s, v: F.struct(
             (s["rank"] + v["count"]).alias("rank"),
-            F.when(F.pow(F.lit(10.0), v["level"] / 100) <= rate * (s["rank"] + v["count"]) / F.col("total"), v["level"]).otherwise(s["cut"]).alias("cut"),
+            F.when(F.pow(F.lit(10.0), v["level"] / 100) * F.col("weight") <= rate * (s["rank"] + v["count"]), v["level"]).otherwise(s["cut"]).alias("cut"),
         ),
         lambda s: s["cut"],
     )

@@ -159,6 +159,28 @@ def test_secrets(spark):
     assert {r["masked"] for r in got} == {None, "", "ñ [secret]' token=abc [secret] [secret] [secret] zzzzzzzzzzzzzzzzzzzzzzzz1"}
 
 
+def _slugs(n):
+    rng = random.Random(12)
+    words = "about winter garden house little report market story travel music summer people design history science kitchen".split()
+    return ["_".join(rng.choices(words, k=rng.randrange(4, 8))) + str(rng.randrange(1, 100)) for _ in range(n)]
+
+
+def _share_found(spark, keys):
+    """Share of the keys that are found in texts of their own among many slugs."""
+    rows = [(k, t) for k, t in enumerate([*keys, *_slugs(3000)])]
+    found = {r["doc_id"] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("size(secrets) > 0").collect()}
+    return len(found & set(range(len(keys)))) / len(keys), len(found - set(range(len(keys)))) / 3000
+
+
+@pytest.mark.parametrize("length", [40, 200, 600, 2000])
+def test_long_random_keys(spark, length):
+    # keys made up for this test
+    rng = random.Random(length)
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=length)) for _ in range(60)]
+    keys_found, slugs_found = _share_found(spark, keys)
+    assert keys_found >= 0.85 and slugs_found < 0.02
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/x?q", "http://a.example.org/en/12", "x://notexample.org/es/", "x://b.com/ads/1", "x://b.com/de/", "x://org"]
     rules = [url_filter.site_rule(*r) for r in url_filter.SITE_RULES] + [url_filter.folder_rule("ads")]
