@@ -39,26 +39,25 @@ def _normal_tail(z: Column) -> Column:
 
 
 def randomness(tokens: DataFrame) -> DataFrame:
-    """Add length and p, the chance of such a token under random characters, to distinct tokens.
+    """Add length, without marks, and p, the chance of such a token under random characters, to distinct tokens.
 
-    The encoding is hex, base 32, base 36 or base 64, whichever is the smallest
-    that has all of the token's characters.
+    Only letters and digits are tested, since marks may part groups of them; in
+    random base 64, they are random without the marks, too.  The encoding is
+    hex, base 32, base 36 or base 62, whichever is the smallest that has them
+    all.
     """
     encoding = F.expr(
-        "CASE WHEN regexp(token, '^[0-9a-f]+$|^[0-9A-F]+$') THEN named_struct('digit', 10/16D, 'upper', 3/16D, 'lower', 3/16D) "
-        "WHEN regexp(token, '^[A-Z2-7=]+$') THEN named_struct('digit', 6/32D, 'upper', 13/32D, 'lower', 13/32D) "
-        "WHEN regexp(token, '^[0-9a-z]+$|^[0-9A-Z]+$') THEN named_struct('digit', 10/36D, 'upper', 13/36D, 'lower', 13/36D) "
-        "ELSE named_struct('digit', 12/64D, 'upper', 26/64D, 'lower', 26/64D) END"
+        "CASE WHEN regexp(body, '^[0-9a-f]+$|^[0-9A-F]+$') THEN named_struct('digit', 10/16D, 'upper', 3/16D, 'lower', 3/16D) "
+        "WHEN regexp(body, '^[A-Z2-7]+$') THEN named_struct('digit', 6/32D, 'upper', 9/32D, 'lower', 17/32D) "
+        "WHEN regexp(body, '^[0-9a-z]+$|^[0-9A-Z]+$') THEN named_struct('digit', 10/36D, 'upper', 9/36D, 'lower', 17/36D) "
+        "ELSE named_struct('digit', 10/62D, 'upper', 26/62D, 'lower', 26/62D) END"
     )
-    # classes: d for digits and marks; letters by case, or by half of the alphabet where there is one case
-    one_case = F.expr("lower(token) = token OR upper(token) = token")
-    halves = F.when(F.col("token").rlike("^[0-9a-fA-F]+$"), F.regexp_replace(F.regexp_replace(F.lower("token"), "[a-c]", "U"), "[d-f]", "l")).otherwise(
-        F.regexp_replace(F.regexp_replace(F.lower("token"), "[a-m]", "U"), "[n-z]", "l")
-    )
-    cases = F.regexp_replace(F.regexp_replace("token", "[A-Z]", "U"), "[a-z]", "l")
-    mixed = F.col("encoding.lower") == 26 / 64
-    classes = F.regexp_replace(F.when(mixed | ~one_case, cases).otherwise(halves), "[^Ul]", "d")
-    df = tokens.withColumn("encoding", encoding).withColumn("classes", classes).withColumn("length", F.char_length("token"))
+    # classes: d for digits; letters by case, or where there is one case by whether words use them much, or by half for hex
+    often = F.when(F.col("body").rlike("^[0-9a-fA-F]+$"), F.regexp_replace(F.lower("body"), "[a-c]", "U")).otherwise(F.regexp_replace(F.lower("body"), "[aeilnorst]", "U"))
+    cases = F.regexp_replace("body", "[A-Z]", "U")
+    classes = F.regexp_replace(F.regexp_replace(F.when(F.col("encoding.lower") == 26 / 62, cases).otherwise(often), "[a-z]", "l"), "[0-9]", "d")
+    df = tokens.withColumn("body", F.regexp_replace("token", "[^0-9A-Za-z]", "")).withColumn("encoding", encoding)
+    df = df.withColumn("classes", classes).withColumn("length", F.char_length("body"))
     df = df.withColumns({c: F.char_length(F.regexp_replace("classes", f"[^{c}]", "")) for c in "dUl"})
     n = F.col("length")
     chi = sum((F.col(c) - n * F.col(f"encoding.{name}")) ** 2 / (n * F.col(f"encoding.{name}")) for c, name in (("d", "digit"), ("U", "upper"), ("l", "lower")))
@@ -66,7 +65,7 @@ def randomness(tokens: DataFrame) -> DataFrame:
     # positions where a new run of classes begins
     breaks = F.char_length(F.regexp_replace("classes", r"(.)(?=\1)", "")) - 1
     runs = F.abs(breaks - (n - 1) * (1 - same)) / F.sqrt((n - 1) * same * (1 - same))
-    codes = F.transform(F.slice(F.split("token", ""), 1, n), F.ascii)
+    codes = F.transform(F.slice(F.split("body", ""), 1, n), F.ascii)
     pairs = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: (a * b).cast("double"))
 
     def add(values: Column) -> Column:
@@ -112,14 +111,14 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     KINDS.  assign: a value of six characters or more given to a name like
     password or token; access: cloud access keys; hex: 24 hex digits or more;
     random: other tokens of 20 characters or more that pass for random and
-    hold a digit and a letter.  Spans of different kinds may overlap, but
+    hold a digit next to a letter, unlike dated paths.  Spans of different kinds may overlap, but
     random ones stay clear of the others.  Missing and empty texts have none.
     A column named secrets is replaced, all others stay, and repeated rows
     stay apart.
     """
     text = F.coalesce("text", F.lit(""))
     whole, value = F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(0)), F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1))
-    tokens = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: t.rlike("[0-9]") & t.rlike("[A-Za-z]"))
+    tokens = F.filter(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: t.rlike("[0-9][A-Za-z]|[A-Za-z][0-9]"))
     words = docs.select(F.explode(F.array_distinct(tokens)).alias("token")).distinct()
     passed = _random_tokens(words, rate)
 

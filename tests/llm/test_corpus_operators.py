@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import uuid
 import zlib
 
 import pytest
@@ -181,6 +182,15 @@ def test_long_random_keys(spark, length):
     assert keys_found >= 0.85 and slugs_found < 0.02
 
 
+def test_keys_with_separators(spark):
+    # keys made up for this test
+    rng = random.Random(13)
+    keys = ["key-" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=32)) for _ in range(60)]
+    keys += [str(uuid.UUID(int=rng.getrandbits(128), version=4)) for _ in range(60)]
+    keys_found, slugs_found = _share_found(spark, keys)
+    assert keys_found >= 0.85 and slugs_found < 0.02
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/x?q", "http://a.example.org/en/12", "x://notexample.org/es/", "x://b.com/ads/1", "x://b.com/de/", "x://org"]
     rules = [url_filter.site_rule(*r) for r in url_filter.SITE_RULES] + [url_filter.folder_rule("ads")]
