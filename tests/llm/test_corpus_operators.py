@@ -11,6 +11,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from shelfwise.llm import chat_format, decontaminate, fingerprints, language, near_dedup, packing, secrets
 from shelfwise.llm import substring_dedup, suffix_dedup, url_filter
 
@@ -191,6 +192,12 @@ def test_keys_with_separators(spark):
     assert keys_found >= 0.85 and slugs_found < 0.02
 
 
+def test_texts_without_known_languages(spark):
+    rows = [(1, "some words", None), (2, "12 ,.", None), (3, None, None), (4, "é", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
 def test_urls(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/x?q", "http://a.example.org/en/12", "x://notexample.org/es/", "x://b.com/ads/1", "x://b.com/de/", "x://org"]
     rules = [url_filter.site_rule(*r) for r in url_filter.SITE_RULES] + [url_filter.folder_rule("ads")]
