@@ -12,85 +12,115 @@ places every piece by its rank.
 from __future__ import annotations
 
 import bisect
+import json
 import os
-import struct
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfwise.llm.links import settled
 
-_MOST_WORDS = 1_500_000
-_known: dict[str, tuple] = {}
+SLICE_CHARS, KNOWN_WORDS = 1 << 21, 60_000
+#: How the tokenizer cuts lower-case text into the parts that its merges work on.
+_CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same for words of ASCII and the accented letters of Latin-1 only.
+_LATIN_CUT, _LATIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+"), re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+#: Byte-level models write bytes that have no printable character as the characters from 256 on.
+_BYTE_NAMES = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+@lru_cache(1)
+def _tokenizer(definition: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
 
 
 class WordEncoder:
-    """Token ids of texts, remembered word by word.
+    """Token ids of texts, word by word; remembers the words of the last texts, KNOWN_WORDS and one slice's at most, twice.
 
-    For tokenizers that split at white space, ignore case and take runs of
-    ASCII letters and of other marks as separate words.
+    Serves byte-level tokenizers that ignore case and cut text by _CUT; with
+    any other, texts are encoded whole.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[bytes, bytes] = {}
-
-    def _remember(self, words: set[bytes]) -> None:
-        marked, other = [], set()
-        for word in words:
-            stem = word.rstrip(b".,")
-            if len(stem) < len(word) and (stem.isalpha() or stem.decode().isalpha()):
-                marked.append((word, stem, word[len(stem) :]))
-                parts = [p for p in marked[-1][1:] if p not in self.words]
+        self.tokenizer = _tokenizer(definition)
+        cuts = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers", [{}])
+        self.by_word = cuts[0].get("pattern") == {"Regex": _CUT}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        name = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_NAMES)
+        return array("I", [t.id for t in self.tokenize(name)]).tobytes()
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        recent, older = self.recent.get, self.older.get
+        known = [recent(w) or older(w) for w in words]
+        other, marks = [], {}
+        for k, word in enumerate(words):
+            if known[k] is not None:
+                continue
+            if word.isascii() and word.isalpha():
+                known[k] = self._part(word)
+            elif not _LATIN.fullmatch(word):
+                other.append(k)
             else:
-                parts = [word]
-            for part in parts:
-                if part.isalpha():  # of bytes: ASCII letters only, which the model takes as they are
-                    self.words[part] = self._pack([t.id for t in self.tokenizer.model.tokenize(part.decode())])
-                else:
-                    other.add(part)
-        if other:
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-            self.words.update(zip(other, (self._pack(c.ids) for c in coded)))
-        for word, stem, mark in marked:
-            self.words[word] = self.words[stem] + self.words[mark]
-
-    @staticmethod
-    def _pack(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian 32-bit integers."""
-        data = text.encode()
-        if b"<|" in data:  # may be a special token, which is found before words are split
-            return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self.words) > _MOST_WORDS:
-            self.words.clear()
-        words = data.lower().split()
-        self._remember(set(words).difference(self.words))
-        return b"".join(map(self.words.__getitem__, words))
+                parts = _LATIN_CUT.findall(word.lower())
+                known[k] = b"".join([self._part(p) if p.isalpha() else marks.get(p) or marks.setdefault(p, self._part(p)) for p in parts])
+        coded = self.tokenizer.encode_batch_fast([words[k] for k in other], add_special_tokens=False)
+        for k, code in zip(other, coded):
+            known[k] = array("I", code.ids).tobytes()
+        if len(self.recent) > KNOWN_WORDS:
+            self.older, self.recent = self.recent, {}
+        self.recent.update(zip(words, known))
+        return known
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's token ids and a closing 0; a missing text has only that."""
+        texts = pc.fill_null(texts, "")
+        # a special token is found before words are split
+        whole = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False) | (not self.by_word)
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pa.array(whole), "", texts)))
+        table = words.flatten().dictionary_encode()
+        codes = self._words(table.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, sizes = np.frombuffer(b"".join(codes), "<u4"), np.array([len(c) // 4 for c in codes], np.int64)
+        word = table.indices.to_numpy()
+        length = sizes[word]
+        ends = np.cumsum(length)
+        at = np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)
+        text_ends = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]
+        tokens = np.insert(ids[at], text_ends, 0)
+        found = np.split(tokens, (text_ends + np.arange(1, len(texts) + 1))[:-1])
+        for k in np.flatnonzero(whole).tolist():
+            found[k] = np.array([*self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, 0], "<u4")
+        return found
 
 
 def _pieces(definition, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if definition.value not in _known:
-            _known.clear()
-            _known[definition.value] = WordEncoder(definition.value)
-        encoder = _known[definition.value]
+        encoder = WordEncoder(definition.value)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text"))):
-                ids = encoder.encode(text or "") + bytes(4)
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at : at + 4 * size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            first = 0
+            while first < batch.num_rows:
+                end = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_CHARS, "right")))
+                part, rows = batch.slice(first, end - first), []
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                    for piece, at in enumerate(range(0, len(ids), size)):
+                        rows.append((doc_id, piece, at, min(size, len(ids) - at), zlib.crc32(ids[at : at + size])))
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                first = end
 
     return cut
 
@@ -143,8 +173,9 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, block_rows: int
 
     A missing text counts as empty: one piece of one id.  Rows with equal or
     missing doc_id are separate documents.  An empty table gives no rows.
-    Other columns are ignored.  tokenizer_file: a `tokenizers` file that
-    WordEncoder can serve, read on the driver.
+    Other columns are ignored.  A text is encoded whole, in one task.
+    tokenizer_file: a `tokenizers` file, read on the driver; WordEncoder tells
+    which ones are fast.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
