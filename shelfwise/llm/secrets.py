@@ -139,11 +139,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
+def _of_kind(kind: int) -> Column:
+    """Number of spans of a kind."""
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def scan_secrets(spark, data_dir: str) -> DataFrame:
     """Places of credentials in every document, with counts by known form."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_secrets(docs).select("doc_id", "secrets")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [_of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)]
     known = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import uuid
 import zlib
 
@@ -161,6 +162,25 @@ def test_secrets(spark):
     assert {r["masked"] for r in got} == {None, "", "ñ [secret]' token=abc [secret] [secret] [secret] zzzzzzzzzzzzzzzzzzzzzzzz1"}
 
 
+def test_counts_and_places_of_secrets(spark, scratch):
+    # credentials made up for this test
+    rng = random.Random(11)
+    parts = ["password: hunter22", "api_key = 'abcdef'", "TOKEN=x1", "AKIA" + "B2" * 9, "AKIAB2", "0a" * 15, "secret=" + "9f" * 14, "ñ", "words"]
+    rows = [(k, " ".join(rng.choices(parts, k=rng.randrange(9)))) for k in range(80)] + [(80, None), (81, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    named = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    want = []
+    for doc_id, text in rows:
+        text = text or ""
+        spans = [(m.start(), 0, m.end()) for m in named.finditer(text) if len(m[1]) >= 6]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        listed = ",".join(f"{secrets.KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
+        want.append((doc_id, *([s[1] for s in spans].count(kind) for kind in range(3)), hashlib.sha256(listed.encode()).hexdigest()))
+    got = secrets.scan_secrets(spark, scratch).drop("spans").collect()
+    assert sorted(map(tuple, got)) == want
+
+
 def _slugs(n):
     rng = random.Random(12)
     words = "about winter garden house little report market story travel music summer people design history science kitchen".split()
