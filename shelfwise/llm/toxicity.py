@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.llm.links import settled
+
 _SENTENCE, _WORD = re.compile(r"[^.!?\n。！？]+"), re.compile(r"\w+")
 
 
@@ -60,24 +62,26 @@ def _fit(docs: np.ndarray, sentences: np.ndarray, words: np.ndarray, toxic: np.n
     return state[:size], state[size], 1 / (1 + np.exp(-state[size + 1]))
 
 
-def learn_toxicity(labelled: DataFrame, per_label: int = 20_000, vocabulary: int = 20_000) -> ToxicityModel:
-    """Fit the model to rows with text and toxic (1, or 0 for clean ones).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 20_000, vocabulary: int = 20_000) -> ToxicityModel:
+    """Fit the model to docs (doc_id, text) and labels (doc_id, toxic: 1, or 0 for clean ones).
 
-    Learns from about `per_label` distinct texts of each label at most, picked
-    by a hash of the text, so that copies count once; each stands for its share
-    of its label's texts.  Words take part if they occur in five of these texts
+    Learns from about `per_label` documents of each label at most, picked by a
+    hash of doc_id, each standing for its share of its label's; copies among
+    them count once.  Words take part if they occur in five of these texts
     and are tied to the label beyond chance; at most `vocabulary`, the most
-    telling ones.  Rows without text or with another label are passed over.
-    Without any row left, every text scores 0; with one label only, all texts
-    score alike.
+    telling ones.  Rows without doc_id or text or with another label are passed
+    over.  Without any row left, every text scores 0; with one label only, all
+    texts score alike.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    texts = {r["toxic"]: r["texts"] for r in labelled.groupBy("toxic").agg(F.approx_count_distinct("text").alias("texts")).collect()}
-    shares = {label: min(1.0, per_label / max(1, n)) for label, n in texts.items()}
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    shares = {r["toxic"]: min(1.0, per_label / r["count"]) for r in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
+    # bounded by per_label, so texts stay where they are until they are picked
+    sample = settled(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").select("text", "toxic").distinct())
+    texts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(texts) < 2:
         return ToxicityModel({}, 0.0, float(sum(texts)))
-    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share).distinct()
 
     def known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +90,7 @@ def learn_toxicity(labelled: DataFrame, per_label: int = 20_000, vocabulary: int
 
     counts = sample.mapInArrow(known_words, "toxic int, words array<string>").select("toxic", F.explode("words").alias("word"))
     counts = counts.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("hits")).where("n >= 5")
-    expected = min(texts[1], per_label) / (min(texts[0], per_label) + min(texts[1], per_label))
+    expected = texts[1] / (texts[0] + texts[1])
     tied = F.abs(F.col("hits") - F.col("n") * expected) / F.sqrt(F.col("n") * expected * (1 - expected))
     words = [r["word"] for r in counts.withColumn("tied", tied).where("tied > 3.3").orderBy(F.desc("tied"), "word").limit(vocabulary).collect()]
     number = {word: k for k, word in enumerate(words)}
@@ -148,5 +152,5 @@ def flag_toxic_documents(spark, data_dir: str) -> DataFrame:
     held_out = F.expr("coalesce(crc32(cast(doc_id as string)) % 3 = 1, false)").alias("held_out")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", held_out, "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where("not held_out").join(labels, "doc_id"))
+    model = learn_toxicity(docs.where("not held_out"), labels)
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", F.expr("int(score >= 0.7)").alias("predicted"), "offending")

@@ -23,7 +23,8 @@ def _texts(seed, n):
 
 
 def test_held_out_texts_and_offending_sentences(spark):
-    model = toxicity.learn_toxicity(spark.createDataFrame(_texts(1, 1500) + [(-1, None, 1, "x"), (-2, "some text", None, "x")], ROWS))
+    labelled = spark.createDataFrame(_texts(1, 1500) + [(-1, None, 1, "x"), (-2, "some text", None, "x"), (None, "Nitwit", 0, "x")], ROWS)
+    model = toxicity.learn_toxicity(labelled, labelled)
     rows = _texts(2, 400)
     got = {r["doc_id"]: r for r in toxicity.score_toxicity(spark.createDataFrame(rows, ROWS), model).collect()}
     found = [got[k]["score"] >= 0.7 for k, _, toxic, _ in rows if toxic]
@@ -46,5 +47,5 @@ def test_odd_texts(spark):
 def test_without_two_labels(spark):
     docs = spark.createDataFrame(_texts(3, 20), ROWS)
     for labelled, score in ((docs.where("false"), 0.0), (docs.where("toxic = 0"), 0.0), (docs.where("toxic = 1"), 1.0)):
-        assert {r["score"] for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled)).collect()} == {score}
+        assert {r["score"] for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled, labelled)).collect()} == {score}
     assert toxicity.score_toxicity(docs.where("false"), toxicity.ToxicityModel({}, 0.0, 0.0)).count() == 0
