@@ -24,10 +24,19 @@ from shelfwise.operators.reports import top_stockout_series
 from shelfwise.plans.model import RetailData
 from shelfwise.sources.checks import FeedValidationError, require_valid, validate_raw_inputs
 from shelfwise.sources.feeds import FEEDS, RawFeeds, feed_path, read_feed
-from shelfwise.sources.sinks import tables_folder, write_table
+from shelfwise.sources.sinks import read_table, tables_folder, write_table
 
 log = logging.getLogger(__name__)
 
+#: Types of the curated tables, for reading them back from files that don't keep types.
+CURATED_SCHEMAS = {
+    "fact_sales_store_sku_daily": "date date, store_id string, sku_id string, units_sold double, revenue double, margin_proxy double, "
+    "promo_flag int, holiday_flag int, day_of_week int, outlier_flag boolean",
+    "fact_inventory_store_sku_daily": "date date, store_id string, sku_id string, on_hand_units double, stockout_flag int, days_of_cover double",
+    "replenishment_inputs_store_sku": "store_id string, sku_id string, avg_daily_demand double, demand_std_dev double, lead_time_days double, "
+    "service_level_target double, reorder_point double, safety_stock double, recommended_order_qty double",
+}
+
 OUTPUT_TABLES = {
     "fact_sales_store_sku_daily": FACT_SALES_COLUMNS,
     "fact_inventory_store_sku_daily": FACT_INVENTORY_COLUMNS,
@@ -98,3 +107,35 @@ def curate_retail_tables(
         ("outliers", outliers),
     ]
     return spark.createDataFrame(metrics, "metric string, value bigint")
+
+
+def load_curated(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The three curated tables that `curate_retail_tables` wrote to `folder`, with their declared types."""
+    return {name: read_table(spark, os.path.join(folder, name), fmt, schema) for name, schema in CURATED_SCHEMAS.items()}
+
+
+def series_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per series of any curated table: units, revenue, stockout days, reorder point and order quantity.
+
+    Each table is first reduced to its series.  Missing values are skipped; a
+    column is NULL where a series has none.
+    """
+    key = ["store_id", "sku_id"]
+    sales, stock, inputs = (tables[name].groupBy(*key) for name in CURATED_SCHEMAS)
+    parts = [
+        sales.agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")),
+        stock.agg(F.sum("stockout_flag").alias("stockout_days")),
+        inputs.agg(F.max("reorder_point").alias("reorder_point"), F.max("recommended_order_qty").alias("recommended_order_qty")),
+    ]
+    together = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return together.groupBy(*key).agg(*[F.max(c).alias(c) for c in together.columns if c not in key])
+
+
+def curate_files(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
+    """Run the ETL on feed files, write the curated tables as CSV files, reload them and return their series overview.
+
+    Feeds are headered CSV files or JSON arrays, or folders of such files, and
+    need no `_seq`.  Nothing is written unless every feed is valid.
+    """
+    curate_retail_tables(spark, feeds_dir, out_dir, fmt="csv")
+    return series_overview(load_curated(spark, out_dir, fmt="csv"))

@@ -4,16 +4,18 @@ Feeds arrive as text the way the chain's exports deliver them (CSV files, a
 JSON array for the catalog, or Parquet with text columns).  Readers never infer
 types: every feed has a declared schema, and the cleaning operators parse text
 into typed values.  `_seq` is a feed's row position where "first" or "last"
-matters; a feed that lacks it and is a single file is numbered in file order.
+matters; a feed that lacks it is numbered in file order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.sources.files import path_exists
+from shelfwise.sources.files import CSV_READ_OPTIONS, path_exists
 
 _S = T.StringType()
 _D = T.DoubleType()
@@ -95,23 +97,36 @@ def feed_path(spark: SparkSession, data_dir: str, feed: str) -> str:
 def _read_any(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read
     if path.endswith(".csv"):
-        # CSV is text: read every column as a string by header name.  Quoted values may hold line breaks.
-        df = reader.options(header=True, multiLine=True, escape='"').csv(path)
+        # CSV is text: read every column as a string by header name.
+        df = reader.options(**CSV_READ_OPTIONS).csv(path)
         # Export tools add index columns named "Unnamed: 0"; Spark names blank headers _c<n>.
-        drop = [c for c in df.columns if c.lower().startswith("unnamed") or c.startswith("_c")]
-        return df.drop(*drop)
+        return df.drop(*[c for c in df.columns if re.match(r"unnamed|_c\d+$", c, re.IGNORECASE)])
     if path.endswith(".json"):
-        return reader.option("multiLine", True).json(path)
+        # Only the names are looked up; values stay text until they are cast to the declared types.
+        return reader.options(multiLine=True, primitivesAsString=True).json(path)
     return reader.parquet(path)
 
 
+def _row_position(df: DataFrame, path: str, feed: str) -> Column:
+    """Each row's place in its feed: files by name, rows as they stand in their file."""
+    place = F.monotonically_increasing_id()
+    files = sorted(df.inputFiles())
+    if len(files) < 2:
+        return place
+    if path.endswith(".parquet"):
+        raise ValueError(f"feed {feed!r} lacks _seq, and rows of several Parquet files have no order")
+    # A text file is read whole by one task, whose rows count up in the lower 33 bits.
+    file = F.array_position(F.array(*map(F.lit, files)), F.input_file_name())
+    return F.shiftleft(file, 33) + place.bitwiseAND(F.lit((1 << 33) - 1))
+
+
 def read_feed(spark: SparkSession, path: str, feed: str, declared: bool = True) -> DataFrame:
     """Read one raw feed.
 
     With `declared=True` the result has exactly the feed's declared columns and
     types: present columns are cast (text stays text), absent optional columns
-    are NULL.  An absent `_seq` is the row's position in the file; several files
-    have no order among them, which is an error.  With `declared=False` the feed
+    are NULL.  An absent `_seq` is the row's position in the feed; CSV and JSON
+    feeds may be folders, whose files follow each other by name.  With `declared=False` the feed
     is returned as read.
     """
     df = _read_any(spark, path)
@@ -119,9 +134,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, declared: bool = True)
         return df
     schema = FEED_SCHEMAS[feed]
     if "_seq" in schema.names and "_seq" not in df.columns:
-        if len(df.inputFiles()) > 1:
-            raise ValueError(f"feed {feed!r} lacks _seq, and its rows have no order across several files")
-        df = df.withColumn("_seq", F.monotonically_increasing_id())
+        df = df.withColumn("_seq", _row_position(df, path, feed))
     present = set(df.columns)
     cols = []
     for f in schema.fields:

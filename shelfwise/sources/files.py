@@ -4,6 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: CSV that keeps every text as it is: quotes are doubled, outer white space stays, quoted values may hold
+#: line breaks, and an empty text is written in quotes while a missing one is not.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+#: For reading: unless missing values have a name of their own, an empty text in quotes counts as missing, too.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0"}
+
 
 def _opened(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

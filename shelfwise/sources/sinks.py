@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources.files import full_path
+from shelfwise.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, full_path
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,13 +52,13 @@ def write_table(
 ) -> None:
     """Write a curated table; `overwrite` replaces it completely.
 
-    CSV output keeps a header row and no index, as the curated CSV exports do.
+    CSV output has a header row and keeps every text; `read_table` restores it.
     """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        w.options(**CSV_OPTIONS).csv(path)
     elif fmt == "parquet":
         w.parquet(path)
     else:
@@ -66,12 +66,16 @@ def write_table(
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Read a curated table written by `write_table`, with an optional declared schema."""
+    """Read a curated table written by `write_table`, with an optional declared schema.
+
+    CSV has no types: without a schema all its columns are text.  With one, a
+    header that doesn't match it is an error.
+    """
     r = spark.read
     if schema is not None:
         r = r.schema(schema)
     if fmt == "csv":
-        return r.option("header", True).csv(path)
+        return r.options(**CSV_READ_OPTIONS, enforceSchema=False).csv(path)
     if fmt == "parquet":
         return r.parquet(path)
     return r.format(fmt).load(path)
