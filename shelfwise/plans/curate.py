@@ -21,22 +21,13 @@ from pyspark.sql import functions as F
 from shelfwise.operators.facts import FACT_INVENTORY_COLUMNS, FACT_SALES_COLUMNS
 from shelfwise.operators.replenishment import REPLENISHMENT_COLUMNS
 from shelfwise.operators.reports import top_stockout_series
-from shelfwise.plans.model import RetailData
+from shelfwise.plans.model import CURATED_SCHEMAS, RetailData
 from shelfwise.sources.checks import FeedValidationError, require_valid, validate_raw_inputs
 from shelfwise.sources.feeds import FEEDS, RawFeeds, feed_path, read_feed
 from shelfwise.sources.sinks import read_table, tables_folder, write_table
 
 log = logging.getLogger(__name__)
 
-#: Types of the curated tables, for reading them back from files that don't keep types.
-CURATED_SCHEMAS = {
-    "fact_sales_store_sku_daily": "date date, store_id string, sku_id string, units_sold double, revenue double, margin_proxy double, "
-    "promo_flag int, holiday_flag int, day_of_week int, outlier_flag boolean",
-    "fact_inventory_store_sku_daily": "date date, store_id string, sku_id string, on_hand_units double, stockout_flag int, days_of_cover double",
-    "replenishment_inputs_store_sku": "store_id string, sku_id string, avg_daily_demand double, demand_std_dev double, lead_time_days double, "
-    "service_level_target double, reorder_point double, safety_stock double, recommended_order_qty double",
-}
-
 OUTPUT_TABLES = {
     "fact_sales_store_sku_daily": FACT_SALES_COLUMNS,
     "fact_inventory_store_sku_daily": FACT_INVENTORY_COLUMNS,

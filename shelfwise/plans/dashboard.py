@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import forecast, reports, risk
 from shelfwise.plans import queries
-from shelfwise.plans.model import RetailData
+from shelfwise.plans.model import CuratedData
 from shelfwise.sources.sinks import read_table, tables_folder, write_table
 
 
@@ -36,7 +36,7 @@ def _tiles(view: str, df: DataFrame, metric: str, value: str) -> DataFrame:
 
 def dashboard_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four views' tables and return their headline tiles."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     base = out_dir if out_dir is not None else tables_folder(spark, data_dir)
     kpis = reports.executive_kpis(r.fact_sales, r.fact_inventory, r.sales_lines, r.latest_segments)
     explorer = forecast.actual_vs_forecast(r.backtest)

@@ -5,6 +5,9 @@ Each is a lazy DataFrame plan; properties are cached so that composite
 queries reuse the very same sub-plans, and Spark's exchange reuse then
 computes a shared shuffle (for example the sales fact feeding both the
 replenishment inputs and the unit prices) once per query.
+
+`CuratedData` has the same tables, but builds the two facts and the
+replenishment inputs only once for all queries on the same feeds.
 """
 
 from __future__ import annotations
@@ -17,7 +20,22 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import normalize_category
 from shelfwise.operators.common import fetch_scalars
 from shelfwise.operators import cleaning, facts, forecast, policy, replenishment, risk
-from shelfwise.sources.feeds import RawFeeds, read_feeds
+from shelfwise.sources.feeds import FEEDS, RawFeeds, feed_path, read_feeds
+from shelfwise.sources.files import content_tag
+from shelfwise.sources.sinks import bucketed_table, tables_folder
+
+
+#: Types of the curated tables, for reading them back from files that don't keep types.
+CURATED_SCHEMAS = {
+    "fact_sales_store_sku_daily": "date date, store_id string, sku_id string, units_sold double, revenue double, margin_proxy double, "
+    "promo_flag int, holiday_flag int, day_of_week int, outlier_flag boolean",
+    "fact_inventory_store_sku_daily": "date date, store_id string, sku_id string, on_hand_units double, stockout_flag int, days_of_cover double",
+    "replenishment_inputs_store_sku": "store_id string, sku_id string, avg_daily_demand double, demand_std_dev double, lead_time_days double, "
+    "service_level_target double, reorder_point double, safety_stock double, recommended_order_qty double",
+}
+
+#: Raise it when the content of a curated table changes, so that tables written before are not read any more.
+CURATED_VERSION = 1
 
 
 class RetailData:
@@ -146,3 +164,42 @@ class RetailData:
             "category", F.coalesce(F.col("_pc"), F.lit("unknown"))
         )
         return out.drop("_pc")
+
+
+class CuratedData(RetailData):
+    """The same tables, with the curated ones read from tables bucketed by series.
+
+    The first query that needs a curated table writes it to the shared folder,
+    under a name made from the feeds' files.  Feeds that change get new tables;
+    those of earlier feeds stay until someone removes them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, data_dir)
+        tag = content_tag(spark, [feed_path(spark, data_dir, feed) for feed in FEEDS])
+        self._folder = f"{tables_folder(spark, data_dir)}/curated-{CURATED_VERSION}-{tag}"
+        self._raw = RetailData(spark, feeds=self.feeds)
+
+    def _curated(self, name: str, build) -> DataFrame:
+        return bucketed_table(self.spark, self._folder, name, ["store_id", "sku_id"], CURATED_SCHEMAS[name], build)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return self._curated("fact_sales_store_sku_daily", lambda: self._raw.fact_sales)
+
+    @cached_property
+    def fact_inventory(self) -> DataFrame:
+        return self._curated("fact_inventory_store_sku_daily", lambda: self._raw.fact_inventory)
+
+    @cached_property
+    def replenishment_inputs(self) -> DataFrame:
+        return self._curated("replenishment_inputs_store_sku", lambda: super(CuratedData, self).replenishment_inputs)
+
+    # each fact covers its feed's whole date range
+    @cached_property
+    def sales_bounds(self):
+        return fetch_scalars(self.fact_sales, lo=F.min("date"), hi=F.max("date"))
+
+    @cached_property
+    def inventory_bounds(self):
+        return fetch_scalars(self.fact_inventory, lo=F.min("date"), hi=F.max("date"))

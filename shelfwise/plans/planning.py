@@ -13,13 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import policy
-from shelfwise.plans.model import RetailData
+from shelfwise.plans.model import CuratedData
 from shelfwise.sources.sinks import read_table, tables_folder, write_table
 
 
 def plan_replenishment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write segmented positions and the reorder policy; return the impact summary (metric, value)."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     base = out_dir if out_dir is not None else tables_folder(spark, data_dir)
     seg_path = os.path.join(base, "risk_segment")
     policy_path = os.path.join(base, "reorder_policy")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import split_camel_case_category
 from shelfwise.operators import cleaning, facts, forecast, policy, replenishment, reports, risk
-from shelfwise.plans.model import RetailData
+from shelfwise.plans.model import CuratedData, RetailData
 from shelfwise.sources import checks
 from shelfwise.sources.feeds import read_feeds
 from shelfwise.sources.sinks import read_table, tables_folder, write_table
@@ -137,64 +137,64 @@ def daily_sales_drop_exact_duplicates(spark: SparkSession, data_dir: str) -> Dat
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """28-day holdout rows with seasonal-naive and pooled regression forecasts."""
-    return RetailData(spark, data_dir).backtest
+    return CuratedData(spark, data_dir).backtest
 
 
 def fit_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled calendar regression on the training period: intercept, three slopes, rows used."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     train, _ = forecast.holdout_split(r.fact_sales, max_date=r.sales_max_date)
     return forecast.fit_regression(train)
 
 
 def fit_demand_regression_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar regression fit separately per catalog category."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     train, _ = forecast.holdout_split(r.fact_sales, max_date=r.sales_max_date)
     return forecast.fit_regression(r.with_product_category(train), ["category"])
 
 
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """WAPE and bias of both forecasts on the holdout."""
-    return forecast.forecast_scorecard(RetailData(spark, data_dir).backtest)
+    return forecast.forecast_scorecard(CuratedData(spark, data_dir).backtest)
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression WAPE, MAPE and bias per SKU-prefix category, ranked."""
-    return forecast.category_scorecard(RetailData(spark, data_dir).backtest)
+    return forecast.category_scorecard(CuratedData(spark, data_dir).backtest)
 
 
 def category_scorecard_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression WAPE, MAPE and bias per catalog category, ranked."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return forecast.category_scorecard(r.with_product_category(r.backtest), F.col("category"))
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily chain totals of actual units and both forecasts over the holdout."""
-    return forecast.actual_vs_forecast(RetailData(spark, data_dir).backtest)
+    return forecast.actual_vs_forecast(CuratedData(spark, data_dir).backtest)
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """40-bin histogram of regression errors on the holdout."""
-    return forecast.error_histogram(RetailData(spark, data_dir).forecast_errors)
+    return forecast.error_histogram(CuratedData(spark, data_dir).forecast_errors)
 
 
 def error_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of regression errors on a 200-point grid."""
-    return forecast.error_density(RetailData(spark, data_dir).forecast_errors)
+    return forecast.error_density(CuratedData(spark, data_dir).forecast_errors)
 
 
 def seasonal_naive_use_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout naive forecast that may look back into training days."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     bt = forecast.forecast_backtest(r.fact_sales, use_history=True, max_date=r.sales_max_date)
     return bt.select("date", *K, "units_sold", "forecast_naive")
 
 
 def forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and regression forecasts for the 28 days after the last sales day; writes the table."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     ahead = forecast.forward_forecast(r.fact_sales, r.calendar, max_date=r.sales_max_date)
     return publish(spark, data_dir, ahead, "forward_forecast")
 
@@ -203,47 +203,47 @@ def forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units per day."""
-    return reports.demand_trend(RetailData(spark, data_dir).fact_sales)
+    return reports.demand_trend(CuratedData(spark, data_dir).fact_sales)
 
 
 def weekly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily units per series by weekday."""
-    return reports.weekly_seasonality(RetailData(spark, data_dir).fact_sales)
+    return reports.weekly_seasonality(CuratedData(spark, data_dir).fact_sales)
 
 
 def promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily units per series with and without promotion."""
-    return reports.promo_effect(RetailData(spark, data_dir).fact_sales)
+    return reports.promo_effect(CuratedData(spark, data_dir).fact_sales)
 
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily units per series on holidays and other days."""
-    return reports.holiday_effect(RetailData(spark, data_dir).fact_sales)
+    return reports.holiday_effect(CuratedData(spark, data_dir).fact_sales)
 
 
 def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten SKUs with the highest revenue."""
-    return reports.top_skus(RetailData(spark, data_dir).fact_sales)
+    return reports.top_skus(CuratedData(spark, data_dir).fact_sales)
 
 
 def top_stockout_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten series with the most stockout days."""
-    return reports.top_stockout_series(RetailData(spark, data_dir).fact_inventory)
+    return reports.top_stockout_series(CuratedData(spark, data_dir).fact_inventory)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot statistics of daily units over the sales fact."""
-    return reports.box_stats(RetailData(spark, data_dir).fact_sales)
+    return reports.box_stats(CuratedData(spark, data_dir).fact_sales)
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of daily units over the sales fact."""
-    return reports.approx_box_stats(RetailData(spark, data_dir).fact_sales)
+    return reports.approx_box_stats(CuratedData(spark, data_dir).fact_sales)
 
 
 def approx_sku_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of daily units per SKU."""
-    return reports.approx_sku_demand_quantiles(RetailData(spark, data_dir).fact_sales)
+    return reports.approx_sku_demand_quantiles(CuratedData(spark, data_dir).fact_sales)
 
 
 def approx_distinct_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,25 +268,25 @@ def lost_sales_true_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_rate_from_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store fill rate estimated from the stockout lost-sales proxy."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return reports.fill_rate_from_stockouts(r.fact_sales, r.segments)
 
 
 def store_sku_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and stock per (date, series) with the series' replenishment inputs."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return reports.store_sku_day_mart(r.fact_sales, r.fact_inventory, r.replenishment_inputs)
 
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: region, units, revenue, stockout days and rate, fill rate."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return reports.store_scorecard(r.fact_sales, r.fact_inventory, r.stores, reports.fill_rate(r.sales_lines))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain-wide units, revenue, fill rate, stockout rate and series at stockout risk."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return reports.executive_kpis(r.fact_sales, r.fact_inventory, r.sales_lines, r.latest_segments)
 
 
@@ -294,43 +294,43 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily stock position classified by risk; writes the segmented table."""
-    return publish(spark, data_dir, RetailData(spark, data_dir).segments, "risk_segment")
+    return publish(spark, data_dir, CuratedData(spark, data_dir).segments, "risk_segment")
 
 
 def risk_segment_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk positions on the latest inventory date: one current snapshot per series."""
-    return RetailData(spark, data_dir).latest_segments
+    return CuratedData(spark, data_dir).latest_segments
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions per risk segment."""
-    return risk.risk_distribution(RetailData(spark, data_dir).segments)
+    return risk.risk_distribution(CuratedData(spark, data_dir).segments)
 
 
 def top_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten stockout-risk positions with the least stock."""
-    return risk.top_stockout_risk(RetailData(spark, data_dir).segments)
+    return risk.top_stockout_risk(CuratedData(spark, data_dir).segments)
 
 
 def top_overstock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten overstock-risk positions with the most days on hand."""
-    return risk.top_overstock_risk(RetailData(spark, data_dir).segments)
+    return risk.top_overstock_risk(CuratedData(spark, data_dir).segments)
 
 
 def top_stockout_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two SKU-prefix categories with the highest stockout rate."""
-    return RetailData(spark, data_dir).top_categories
+    return CuratedData(spark, data_dir).top_categories
 
 
 def category_stockout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockout rate, lost-sales proxy and demand spread of the top stockout categories."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return risk.category_stockout_metrics(r.segments, r.top_categories)
 
 
 def category_stockout_metrics_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics for the two catalog categories with the highest stockout rate."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     seg = r.with_product_category(r.segments)
     top = risk.top_stockout_categories(seg)
     metrics = risk.category_stockout_metrics(seg, top)
@@ -341,22 +341,22 @@ def category_stockout_metrics_by_product_category(spark: SparkSession, data_dir:
 
 def store_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockout days per store within each top stockout category."""
-    return RetailData(spark, data_dir).store_contribution
+    return CuratedData(spark, data_dir).store_contribution
 
 
 def top_stores_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three stores with the most stockout days per top stockout category."""
-    return risk.top_stores_per_category(RetailData(spark, data_dir).store_contribution)
+    return risk.top_stores_per_category(CuratedData(spark, data_dir).store_contribution)
 
 
 def store_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten stores with the most stockout days across the top categories."""
-    return risk.store_concentration(RetailData(spark, data_dir).store_contribution)
+    return risk.store_concentration(CuratedData(spark, data_dir).store_contribution)
 
 
 def investigation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One investigation record per top stockout category."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return risk.investigation_table(risk.category_stockout_metrics(r.segments, r.top_categories))
 
 
@@ -364,39 +364,39 @@ def investigation_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per planned series: latest stock date and units on hand."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return policy.current_inventory(r.replenishment_inputs, r.fact_inventory)
 
 
 def sku_unit_price_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU realized unit price and the planning unit cost."""
-    return policy.sku_unit_price_cost(RetailData(spark, data_dir).fact_sales)
+    return policy.sku_unit_price_cost(CuratedData(spark, data_dir).fact_sales)
 
 
 def sku_unit_cost_margin_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU unit price and a unit cost from the true margin ratio."""
-    return policy.sku_unit_price_cost(RetailData(spark, data_dir).fact_sales, margin_ratio=True)
+    return policy.sku_unit_price_cost(CuratedData(spark, data_dir).fact_sales, margin_ratio=True)
 
 
 def reorder_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series order-up-to policy with price and cost."""
-    return RetailData(spark, data_dir).policy
+    return CuratedData(spark, data_dir).policy
 
 
 def constrain_order_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy order quantities after MOQ and shelf-life constraints."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     return policy.constrain_order(r.policy, r.products)
 
 
 def policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series projected 30-day impact of the policy."""
-    return RetailData(spark, data_dir).impact
+    return CuratedData(spark, data_dir).impact
 
 
 def replenishment_planner_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: stock, reorder point, order, current risk and 28-day forecast demand."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     latest = r.latest_segments.select(*K, "risk_segment")
     ahead = forecast.forward_forecast(r.fact_sales, r.calendar, max_date=r.sales_max_date).groupBy(*K).agg(
         F.sum("forecast_reg").alias("forecast_28d")

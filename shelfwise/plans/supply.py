@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import facts, forecast, reports, supply
-from shelfwise.plans.model import RetailData
+from shelfwise.plans.model import CuratedData, RetailData
 from shelfwise.plans.queries import publish
 
 
@@ -24,7 +24,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series the order in whole cases, net of open orders; writes the lines to order as proposals."""
-    r = RetailData(spark, data_dir)
+    r = CuratedData(spark, data_dir)
     waiting = supply.open_order_position(r.purchase_orders, supply.clean_goods_receipts(r.feeds.goods_receipts))
     plan = supply.purchase_proposals(r.policy, waiting, r.products, r.feeds.case_packs, r.feeds.shelf_capacity)
     plan = publish(spark, data_dir, plan, "purchase_order_plan")
@@ -34,7 +34,7 @@ def plan_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_store_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units to move per SKU from overstocked stores to stores at stockout risk."""
-    return supply.store_transfers(RetailData(spark, data_dir).latest_segments)
+    return supply.store_transfers(CuratedData(spark, data_dir).latest_segments)
 
 
 def stockout_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def stockout_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout WAPE, MAPE and bias of both forecasts, per store."""
-    return forecast.store_scorecard(RetailData(spark, data_dir).backtest)
+    return forecast.store_scorecard(CuratedData(spark, data_dir).backtest)

@@ -41,6 +41,17 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def content_tag(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for the files at `paths`: another one as soon as a file is added, removed or written again.
+
+    Spark lists the files and reads none of them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    found = files.selectExpr("xxhash64(path, modificationTime, length) AS file")
+    row = found.selectExpr("bit_xor(file) AS mixed", "sum(file & 4294967295) AS total").first()
+    return f"{(row['mixed'] or 0) & (2**64 - 1):016x}{(row['total'] or 0) & (2**32 - 1):08x}"
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """`path` with its file system's name, from the root: one spelling for each place."""
     fs, p = _opened(spark, path)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, full_path
+from shelfwise.sources.files import CSV_OPTIONS, CSV_READ_OPTIONS, full_path, names_in, path_exists
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -79,3 +82,31 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     if fmt == "parquet":
         return r.parquet(path)
     return r.format(fmt).load(path)
+
+
+def bucketed_table(spark: SparkSession, folder: str, name: str, keys: list[str], schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table `name` in `folder`, bucketed by `keys`; built and written first if it isn't there yet.
+
+    Joins and groupings by the keys then need no shuffle.  There are as many
+    buckets as the session that writes the table has shuffle partitions.  A
+    write that was stopped leaves a folder without a success mark, which is
+    never read; two jobs that write at once leave two equal tables.
+    """
+    pattern = re.compile(rf"{name}-(\d+)-(\w+)")
+    for found in sorted(names_in(spark, folder)):
+        match = pattern.fullmatch(found)
+        if match and path_exists(spark, f"{folder}/{found}/_SUCCESS"):
+            buckets, tag = match.groups()
+            break
+    else:
+        buckets, tag = spark.conf.get("spark.sql.shuffle.partitions"), uuid.uuid4().hex
+        found = f"{name}-{buckets}-{tag}"
+        writer = build().write.format("parquet").bucketBy(int(buckets), *keys).sortBy(*keys)
+        writer.option("path", f"{folder}/{found}").saveAsTable(f"{name}_{tag}")
+    # The catalog of another session doesn't know the table yet.
+    listed = ", ".join(keys)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name}_{tag} ({schema}) USING parquet "
+        f"CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {buckets} BUCKETS LOCATION '{folder}/{found}'"
+    )
+    return spark.table(f"{name}_{tag}")
