@@ -8,11 +8,13 @@ session's shared folder (`spark.checkpoint.dir`) and return what was written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import split_camel_case_category
-from shelfwise.operators import cleaning, facts, forecast, policy, replenishment, reports, risk
+from shelfwise.operators import cleaning, facts, forecast, policy, replenishment, reports, risk, series_forecast
 from shelfwise.plans.model import CuratedData, RetailData
 from shelfwise.sources import checks
 from shelfwise.sources.feeds import read_feeds
@@ -192,6 +194,15 @@ def seasonal_naive_use_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.select("date", *K, "units_sold", "forecast_naive")
 
 
+def train_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout forecasts of a model per store and SKU, trained up to the cutoff, saved and loaded again."""
+    r = CuratedData(spark, data_dir)
+    train, valid = forecast.holdout_split(r.fact_sales, max_date=r.sales_max_date)
+    folder = f"{tables_folder(spark, data_dir)}/series_forecast-{uuid.uuid4().hex}"
+    model = series_forecast.train_series_forecast(train, folder)
+    return model.predict(valid).select("date", *K, "units_sold", "forecast")
+
+
 def forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and regression forecasts for the 28 days after the last sales day; writes the table."""
     r = CuratedData(spark, data_dir)
