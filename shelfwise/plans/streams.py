@@ -85,17 +85,17 @@ def merge_purchase_orders(spark: SparkSession, data_dir: str, batches: int = 3)
 def refresh_fact_sales_incremental(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The sales fact refreshed batch by batch as lines land in `loaded_at` order.
 
-    A later run goes on after the latest `loaded_at` that earlier runs merged.
+    A later run merges the lines that landed since, also those with the very
+    time at which the last run ended.
     """
     r = RetailData(spark, data_dir)
     base = _state(spark, "fact_refresh", data_dir)
     raw = r.feeds.sales_daily
     incremental.finish_batch(spark, base, raw, r.calendar, r.products)
-    done, first = incremental.loaded_to(spark, base), incremental.next_batch(spark, base)
-    if done is not None:
-        raw = raw.where(F.col("loaded_at") > F.lit(done))
-        if raw.isEmpty():
-            return incremental.read_refreshed_fact(spark, base)
+    first = incremental.next_batch(spark, base)
+    raw = incremental.lines_to_merge(spark, base, raw)
+    if first and raw.isEmpty():
+        return incremental.read_refreshed_fact(spark, base)
     cuts = _cuts(raw, "loaded_at", batches)
     for i, (lo, hi) in enumerate(zip([None, *cuts], [*cuts, None])):
         part = raw

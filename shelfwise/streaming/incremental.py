@@ -10,11 +10,14 @@ State kept under one folder:
 * `applied/v=<batch>` - written once the fact holds the batch too.  Where it
   is missing for the newest snapshot, the run stopped in between, and the fact
   is built again from that snapshot.
+* `edge/v=<batch>` - the merged lines with the latest `loaded_at`.  Lines may
+  still land with that very time, so the next run reads it again without these.
 * `fact/bucket=<b>` - the sales fact, partitioned by a hash bucket of the
   series.  A batch rewrites only the buckets of series it touched (their
   gap rows, revenue and outlier flags are recomputed from the full daily
-  history of the series); if the batch moves the table-wide date range,
-  every bucket is rewritten.
+  history of the series).  Days after the fact's last one are appended to the
+  other buckets as gap rows, which change no outlier flag; only a day before
+  its first one has every bucket rewritten.
 
 After any sequence of batches covering the feed, the fact equals the full
 build over the whole feed.
@@ -23,14 +26,14 @@ build over the whole feed.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import SERIES
 from shelfwise.operators.cleaning import clean_sales_lines
-from shelfwise.operators.facts import FACT_SALES_COLUMNS, fact_sales_from_daily
+from shelfwise.operators.facts import FACT_SALES_COLUMNS, enrich_calendar, fact_sales_from_daily
 from shelfwise.streaming.tables import latest_snapshot, snapshot_versions, table_exists, write_snapshot
 
 K = list(SERIES)
@@ -73,23 +76,29 @@ def refresh_fact_sales(
         seen = lines_raw.agg(F.max("loaded_at")).first()[0]
         before = loaded_to(spark, state_path)
         latest = max((t for t in (seen, before) if t is not None), default=None)
+        edge = lines_raw.where(F.col("loaded_at") == F.lit(latest))
+        if before is not None and before == latest:
+            edge = edge.unionByName(spark.read.parquet(f"{state_path}/edge/v={earlier[-1]}"))
+        edge.write.mode("overwrite").parquet(f"{state_path}/edge/v={batch_id}")
         merged = merged.withColumn("loaded_to", F.lit(latest).cast("timestamp"))
         merged.write.mode("overwrite").parquet(f"{daily_path}/v={batch_id}")
     daily = spark.read.parquet(f"{daily_path}/v={batch_id}").drop("loaded_to")
 
     bounds_now = daily.agg(F.min("date"), F.max("date")).first()
     bounds_before = prev.agg(F.min("date"), F.max("date")).first() if prev is not None else None
-    rebuild_all = (not whole) or (not table_exists(spark, fact_path)) or bounds_before is None or (
-        tuple(bounds_before) != tuple(bounds_now)
-    )
+    rebuild_all = (not whole) or (not table_exists(spark, fact_path)) or bounds_before is None or bounds_before[0] != bounds_now[0]
     lo, hi = F.lit(bounds_now[0]).cast("date"), F.lit(bounds_now[1]).cast("date")
     if rebuild_all:
         scope = daily
     else:
-        buckets = batch_daily.select(_bucket(n_buckets).alias("bucket")).distinct()
+        buckets = batch_daily.select(_bucket(n_buckets).alias("bucket")).distinct()  # n_buckets rows at most
         scope = daily.withColumn("bucket", _bucket(n_buckets)).join(
             F.broadcast(buckets), "bucket", "left_semi"
         ).drop("bucket")
+        if bounds_before[1] < bounds_now[1]:
+            untouched = spark.read.parquet(fact_path).join(F.broadcast(buckets), "bucket", "left_anti")
+            gaps = _gap_rows(untouched, bounds_before[1], bounds_now[1], calendar)
+            gaps.write.mode("append").partitionBy("bucket").parquet(fact_path)
     fact = fact_sales_from_daily(scope, calendar, products, min_date=lo, max_date=hi)
     (
         fact.withColumn("bucket", _bucket(n_buckets))
@@ -101,6 +110,24 @@ def refresh_fact_sales(
     write_snapshot(spark.range(1), os.path.join(state_path, "applied"), batch_id)
 
 
+def _gap_rows(fact: DataFrame, last: date, new_last: date, calendar: DataFrame) -> DataFrame:
+    """Rows without sales for every series of `fact` on the days after `last`, up to `new_last`."""
+    days = F.sequence(F.date_add(F.lit(last), 1), F.lit(new_last))
+    series = fact.where(F.col("date") == F.lit(last)).select("bucket", *K, F.explode(days).alias("date"))
+    none = F.lit(None).cast("double")
+    rows = enrich_calendar(series, calendar).withColumns({"units_sold": none, "revenue": none, "margin_proxy": none, "outlier_flag": F.lit(False)})
+    return rows.select(*FACT_SALES_COLUMNS, "bucket")
+
+
+def lines_to_merge(spark: SparkSession, state_path: str, lines_raw: DataFrame) -> DataFrame:
+    """Lines that no batch has merged yet, among all that landed in `loaded_at` order."""
+    done = loaded_to(spark, state_path)
+    if done is None:
+        return lines_raw
+    edge = latest_snapshot(spark, os.path.join(state_path, "edge"))
+    return lines_raw.where(F.col("loaded_at") >= F.lit(done)).exceptAll(edge.select(*lines_raw.columns))
+
+
 def loaded_to(spark: SparkSession, state_path: str) -> datetime | None:
     """The latest `loaded_at` merged so far; None before the first batch."""
     newest = latest_snapshot(spark, os.path.join(state_path, "daily"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import Window
@@ -121,6 +122,31 @@ def test_refresh_applies_lines_that_land_after_a_finished_run(spark, sf_small, s
     assert_same(got, facts.fact_sales(r.sales_lines, r.calendar, r.products).toPandas())
 
 
+def test_new_day_leaves_untouched_series_in_place_and_lines_of_the_last_load_time_count(spark, scratch):
+    """Made-up lines: a second load brings a new day for one series, a third one more line with the same load time."""
+    calendar = spark.createDataFrame([(datetime.date(2026, 1, d), d % 7, d % 2, 0) for d in range(5, 12)], "date date, day_of_week int, promo_flag int, holiday_flag int")
+    products = spark.createDataFrame([(f"SKU{k}", 2.0, 1.0, k) for k in range(40)], "sku_id string, price double, cost double, _seq long")
+    schema = "date string, store_id string, sku_id string, units_sold string, true_demand_units string, loaded_at timestamp"
+
+    def line(day, sku, units, hour):
+        return f"2026-01-{day:02d}", "ST1", f"SKU{sku}", str(units), None, datetime.datetime(2026, 1, 12, hour)
+
+    loads = [[line(5 + k % 3, k, k, 1) for k in range(40)], [line(9, 7, 5, 2)], [line(9, 7, 5, 2), line(9, 8, 1, 2)]]
+    state, landed, before = os.path.join(scratch, "state"), [], {}
+    for batch, load in enumerate(loads):
+        landed += load
+        feed = spark.createDataFrame(landed, schema)
+        new = incremental.lines_to_merge(spark, state, feed)
+        assert new.count() == len(load)
+        incremental.refresh_fact_sales(spark, state, new, batch, calendar, products)
+        assert_same(incremental.read_refreshed_fact(spark, state).toPandas(), facts.fact_sales(cleaning.clean_sales_lines(feed), calendar, products).toPandas())
+        files = {os.path.join(folder, f) for folder, _, names in os.walk(os.path.join(state, "fact")) for f in names if f.endswith(".parquet")}
+        if batch == 1:  # most files of the first load are still there
+            assert len(before - files) == 1 and len(files - before) > 1
+        before = files
+    assert incremental.lines_to_merge(spark, state, feed).count() == 0
+
+
 def test_stopped_table_write_is_completed(spark, scratch):
     table = os.path.join(scratch, "table")
     rows = spark.createDataFrame([("a", 1, "2026-01-05"), ("b", 2, "2026-01-06")], "k string, n int, date string")
