@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise.llm.rolling import mix
 
-DIMENSIONS, LETTERS, SLICE_CHARS = 1024, 3, 1 << 21
+DIMENSIONS, LETTERS, SLICE_CHARS, SLICE_GRAMS = 1024, 3, 1 << 21, 1024
 _LETTER_BITS = 21  # of a code point
 
 
@@ -69,11 +69,11 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
         codes, at = np.unique(np.concatenate([c for c, _ in counted]), return_inverse=True)
         rows = np.repeat(np.arange(end - start), [len(c) for c, _ in counted])
         numbers = np.sqrt(np.concatenate([n for _, n in counted]))  # so that one word said over and over doesn't outweigh the rest
-        for first in range(0, len(codes), 4096):
-            part = (at >= first) & (at < first + 4096)
-            weights = np.zeros((end - start, min(4096, len(codes) - first)), np.float32)
+        for first in range(0, len(codes), SLICE_GRAMS):
+            part = (at >= first) & (at < first + SLICE_GRAMS)
+            weights = np.zeros((end - start, min(SLICE_GRAMS, len(codes) - first)), np.float32)
             weights[rows[part], at[part] - first] = numbers[part]
-            out[start:end] += weights @ _gram_vectors(codes[first : first + 4096])
+            out[start:end] += weights @ _gram_vectors(codes[first : first + SLICE_GRAMS])
         start = end
     lengths = np.linalg.norm(out, axis=1, keepdims=True)
     return out / np.where(lengths > 0, lengths, 1)
