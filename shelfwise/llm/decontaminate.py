@@ -14,6 +14,7 @@ then.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from shelfwise.llm.rolling import byte_items, prefix_sums, span_hashes, word_ite
 STEP, SIZES, RANK = 4, (16, 24, 32, 48, 64), 256
 READ_BYTES = 1 << 18  # text read at once
 PART = 256  # passages multiplied at once: neighbours share most of their terms
+TERMS = 64  # terms whose sums travel together
 _PASSAGES = "doc_id long, at long, size int, before int, words binary"
 
 
@@ -33,18 +35,23 @@ def _words(text: str | None) -> np.ndarray:
 
 
 class Benchmark:
-    """The benchmark's passages of 64 words at most, and its terms."""
+    """The benchmark's passages of 64 words at most, and its terms.
+
+    Passages of a longer item overlap by 48 words, so any 64 words copied from
+    it are nearly one of them.  Those without half of the item's answer have no
+    answer of their own.
+    """
 
     def __init__(self, rows: list):
         self.items, self.passages, self.answers = [], [], []
         for item, text, answer in rows:
-            words = _words(text)
-            for at in range(0, len(words), SIZES[-1]):
+            words, asked = _words(text), _words(answer)
+            last = max(len(words) - SIZES[-1], 0)
+            for at in [*range(0, last, SIZES[0]), last] if len(words) else []:
                 part = words[at : at + SIZES[-1]]
-                if at == 0 or len(part) >= SIZES[0]:
-                    self.items.append(item)
-                    self.passages.append(part)
-                    self.answers.append(_words(answer))
+                self.items.append(item)
+                self.passages.append(part)
+                self.answers.append(asked if last == 0 or 2 * np.isin(asked, part).sum() >= len(asked) else asked[:0])
         self.terms = np.unique(np.concatenate([*self.passages, np.zeros(0, np.uint64)]))
         lengths = np.array([len(p) for p in self.passages])
         self.sizes = np.array(SIZES)[np.abs(np.log2(np.maximum(lengths, 1))[:, None] - np.log2(SIZES)).argmin(axis=1)] if len(lengths) else lengths
@@ -70,10 +77,18 @@ class Benchmark:
 
     def project(self, passages: list[np.ndarray], space: np.ndarray) -> np.ndarray:
         """The passages' unit vectors in the latent space."""
-        terms, vectors = self.vectors(passages)
-        near = vectors @ space[terms]
+        near = np.zeros((len(passages), space.shape[1]), np.float32)
+        for k in range(0, len(passages), PART):
+            terms, vectors = self.vectors(passages[k : k + PART])
+            near[k : k + PART] = vectors @ space[terms]
         return near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
 
+    def multiply(self, passages: list[np.ndarray], basis: np.ndarray, product: np.ndarray) -> None:
+        """Add to product what the passages' matrix, times itself transposed, makes of the basis."""
+        for k in range(0, len(passages), PART):
+            terms, part = self.vectors(passages[k : k + PART])
+            product[terms] += part.T @ (part @ basis[terms])
+
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Some neighbouring documents at a time: identifiers, all their words, and where each one's words begin.
@@ -162,7 +177,6 @@ def _add_up(rows: pa.Table) -> pa.Table:
 def _latent_space(passages: DataFrame, benchmark: Benchmark, rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors of the matrix of all passages and items."""
     rng = np.random.default_rng(11)
-    known, own = benchmark.vectors(benchmark.passages)
     width = len(benchmark.terms) + 1
     basis = rng.standard_normal((width, min(RANK, width))).astype(np.float32)
     for _ in range(rounds):
@@ -172,47 +186,53 @@ def _latent_space(passages: DataFrame, benchmark: Benchmark, rounds: int = 2) ->
             product = np.zeros_like(basis)
             for batch in batches:
                 rows = batch.select(["words", "before", "size"]).to_pydict().values()
-                windows = [_window(*r) for r in zip(*rows)]
-                for k in range(0, len(windows), PART):
-                    terms, part = benchmark.vectors(windows[k : k + PART])
-                    product[terms] += part.T @ (part @ basis[terms])
-            blocks = [product[k : k + 256].tobytes() for k in range(0, len(product), 256)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], names=["block", "sums"])
+                benchmark.multiply([_window(*r) for r in zip(*rows)], basis, product)
+            touched = [k for k in range(0, len(product), TERMS) if product[k : k + TERMS].any()]
+            blocks = [product[k : k + TERMS].tobytes() for k in touched]
+            yield pa.RecordBatch.from_arrays([pa.array(touched, pa.int32()), pa.array(blocks, pa.binary())], names=["block", "sums"])
 
         partial = passages.mapInArrow(multiply, "block int, sums binary")
-        total = partial.groupBy("block").applyInArrow(_add_up, "block int, sums binary").orderBy("block").collect()
-        items = own.T @ (own @ basis[known]) / len(own)
-        basis = np.zeros_like(basis)
-        basis[known] = items
-        if len(total):  # both sides count alike, or a passage found everywhere would crowd items out
-            corpus = np.frombuffer(b"".join(r["sums"] for r in total), np.float32).reshape(basis.shape)
-            basis += corpus * np.linalg.norm(basis) / max(np.linalg.norm(corpus), 1e-9)
+        total = partial.groupBy("block").applyInArrow(_add_up, "block int, sums binary").collect()
+        items, corpus = np.zeros_like(basis), np.zeros_like(basis)
+        benchmark.multiply(benchmark.passages, basis, items)
+        for row in total:
+            corpus[row["block"] : row["block"] + TERMS] = np.frombuffer(row["sums"], np.float32).reshape(-1, basis.shape[1])
+        # both sides count alike, or a passage found everywhere would crowd items out
+        basis = items / np.linalg.norm(items) + corpus / max(np.linalg.norm(corpus), 1e-9)
     return np.linalg.qr(basis)[0]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, share: float = 0.6, most_items: int = 100_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, share: float = 0.6, block_bytes: int = 1 << 22) -> DataFrame:
     """Pairs of documents and benchmark items whose text they hold.
 
-    benchmark has item_id, text and, if it likes, answer; it is held in
-    memory, so more than `most_items` items are refused.  A passage matches if
+    benchmark has item_id, text and, if it likes, answer.  About `block_bytes`
+    of its text are held in memory at once; a larger benchmark is searched for
+    block by block, each with a pass over the documents.  A passage matches if
     it has `share` of the item's words in the item's order (for items of under
     eight words all of them) and half of the answer's words; where there is no
-    answer, the item's rarest third stands for it.
+    answer, the item's rarest third stands for it.  Items of over 64 words are
+    found by any 64 of them in a row.
 
     Returns doc_id, item_id, common (largest share of words in common) and
     at (word where that passage begins), one row per pair, none for clean
     documents.  Missing and empty texts match nothing; rows with one doc_id
-    count as one document.  Other columns are ignored.
+    count as one document, and repeated items as one item.  Texts of any length
+    are searched whole.  Other columns are ignored.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    items = benchmark.select("item_id", "text", answer.alias("answer")).limit(most_items + 1).collect()
-    if len(items) > most_items:
-        raise ValueError(f"the benchmark has more than {most_items} items")
-    known = Benchmark(items)
+    items = benchmark.select("item_id", "text", answer.alias("answer")).distinct()
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = [_find_block(docs.select("doc_id", "text"), Benchmark(items.where(block == k).collect()), cosine, share) for k in range(blocks)]
+    best = reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id").agg(F.max(F.struct("common", -F.col("at"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.common", (-F.col("best.col2")).alias("at"))
+
+
+def _find_block(docs: DataFrame, known: Benchmark, cosine: float, share: float) -> DataFrame:
+    """All matches of documents (doc_id, text) with the benchmark's passages."""
     schema = "doc_id long, item_id long, common double, at long"
     if not len(known.terms):
         return docs.sparkSession.createDataFrame([], schema)
-    docs = docs.select("doc_id", "text")
     seen = _document_frequencies(docs, known)
     answers = [np.unique(a if len(a) else p[np.argsort(seen[known.find(p)], kind="stable")[: -(-len(p) // 3)]]) for p, a in zip(known.passages, known.answers)]
     # an item much shorter than its window can't have a larger cosine with it than this root
@@ -238,8 +258,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, share
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array([h[i] for h in hits], kind) for i, kind in enumerate(kinds)], names=["doc_id", "item_id", "common", "at"])
 
-    best = passages.mapInArrow(confirm, schema).groupBy("doc_id", "item_id").agg(F.max(F.struct("common", -F.col("at"))).alias("best"))
-    return best.select("doc_id", "item_id", "best.common", (-F.col("best.col2")).alias("at"))
+    return passages.mapInArrow(confirm, schema)
 
 
 def find_benchmark_leaks(spark, data_dir: str) -> DataFrame:

@@ -149,6 +149,17 @@ def test_benchmark_item_in_many_documents(spark, every):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(d, 0) for d in range(0, 300, every)}
 
 
+def test_parts_of_long_benchmark_items(spark):
+    """Any 64 words of a long item are found, also where the benchmark is searched in blocks."""
+    long = _prose(30, 140, 10**6).split()
+    items = spark.createDataFrame([(1, " ".join(long)), (2, _prose(31, 30, 10**6)), (2, _prose(31, 30, 10**6))], "item_id long, text string")
+    texts = [(k, _prose(40 + k, 50, 10**6) + " " + " ".join(long[k : k + 64]) + " " + _prose(200 + k, 50, 10**6)) for k in range(77)]
+    docs = spark.createDataFrame([*texts, (100, _prose(31, 30, 10**6)), (101, _prose(300, 500, 10**6))], "doc_id long, text string")
+    for block_bytes in (1 << 22, 300):
+        found = decontaminate.find_leaks(docs, items, block_bytes=block_bytes)
+        assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {*((k, 1) for k in range(77)), (100, 2)}
+
+
 def test_secrets(spark):
     # credentials made up for this test
     rng = random.Random(9)
