@@ -82,15 +82,15 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, per_language: int = 5000) -> dict[str, np.ndarray]:
     """Prototype of each language, from rows with text and lang.
 
-    Learns from about `per_language` texts of each language at most, picked by
-    a hash of the text.  Rows without text or lang are passed over; without
+    Learns from about `per_language` different texts of each language at most,
+    picked by their hash; copies of a text count once.  Rows without text or lang are passed over; without
     any other the result is empty.  The prototypes go through the driver, so
     lang must have few distinct values, not one for each document.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < 1_000_000 * per_language
-    picked = labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", "text").repartition(16)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("texts") < 1_000_000 * per_language
+    picked = labelled.join(F.broadcast(sizes), "lang").where(share).select("lang", "text").distinct().repartition(16)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

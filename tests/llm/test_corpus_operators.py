@@ -128,6 +128,12 @@ def test_language(spark):
     assert {(found[i]["lang_pred"], found[i]["score"]) for i in (900, 901, 902)} == {("und", 0.0)}
 
 
+def test_copies_count_once_in_a_language(spark):
+    texts = [(f"{word} abc", lang) for lang in ("aa", "bb") for word in _prose(len(lang), 40).split()]
+    profiles = [language.learn_profiles(spark.createDataFrame(texts + texts[:1] * n, "text string, lang string")) for n in (0, 500)]
+    assert all((abs(profiles[0][lang] - profiles[1][lang]) < 1e-5).all() for lang in ("aa", "bb"))
+
+
 def test_benchmark_leaks(spark, docs):
     item = _prose(20, 40)
     reworded = item.split()
