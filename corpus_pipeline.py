@@ -21,9 +21,12 @@ def _row_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; give those without a language the one found, if any is known."""
+    """Drop documents without any letter; give the others the language of their text, if any is known.
+
+    Later stages go by it: sequences hold one language each.
+    """
     found = identify(docs.where(F.col("text").rlike(r"\p{L}")), learn_profiles(docs))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und")))).select(docs.columns)
+    return found.withColumn("lang", F.coalesce(F.nullif("lang_pred", F.lit("und")), "lang")).select(docs.columns)
 
 
 def _with_row_key(docs: DataFrame) -> DataFrame:
@@ -57,8 +60,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay what is left out in sequences of 2048 tokens."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Lay what is left out in sequences of 2048 tokens, each of one language."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), apart="lang")
 
 
 STAGES = [

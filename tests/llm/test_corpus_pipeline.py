@@ -65,3 +65,17 @@ def test_whole_pipeline(spark, folder):
         spark.createDataFrame(some, DOCS).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
         ids = {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()}
         assert ids in ([{1, 4, None}, {2, 4, None}] if some else [set()])
+
+
+def test_sequences_hold_one_language_found_from_the_text(spark, tmp_path):
+    # made-up texts in two invented languages; documents 1 and 2 have the other's label and none
+    words = {"xa": ["kato", "mika", "tomika", "kimato"], "xb": ["brunz", "gwelz", "zwurb", "gruwelz"]}
+    rng = random.Random(5)
+    text = lambda lang: " ".join(rng.choices(words[lang], k=60))
+    rows = [_row(k, text(lang), lang) for k, lang in enumerate(["xa", "xb"] * 20, 10)]
+    rows += [_row(1, text("xa"), "xb"), _row(2, text("xb"), None)]
+    found = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), str(tmp_path))
+    packed = corpus_pipeline.pack_sequences(spark, found, str(tmp_path)).collect()
+    langs = {r["doc_id"]: r["lang"] for r in packed}
+    assert (langs[1], langs[2]) == ("xa", "xb") and len(langs) == len(rows)
+    assert {len({r["lang"] for r in packed if r["sequence_id"] == s}) for s in {r["sequence_id"] for r in packed}} == {1}
