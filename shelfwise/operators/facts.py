@@ -2,10 +2,9 @@
 
 Plan shape (the same for sales and stock):
 
-1. Raw lines are reduced to one row per (series, date) with a grouped
-   aggregate.  It combines map-side, so re-sent copies and hot keys shrink
-   before the first shuffle.
-2. The reduced rows are hash-partitioned by series once (`by_series`).
+1. Raw lines are hash-partitioned by series once (`by_series`), into so many
+   partitions that the size of one doesn't grow with the feed (`grid_extent`).
+2. There they are reduced to one row per (series, date) with a grouped aggregate.
 3. The gap-free grid is built inside that partitioning: each daily row looks
    up the series' next date and is exploded over the days up to it.  No join,
    no second scan and no second shuffle of fact-sized data.
@@ -22,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +32,41 @@ from shelfwise.operators.common import fetch_scalars
 from shelfwise.operators.cleaning import first_product_per_sku, trailing_window
 
 K = list(SERIES)
+#: Rows of a daily grid in one partition.  Sorts and windows then need some 300 MB a task.
+PARTITION_ROWS = 500_000
 
 
-def by_series(df: DataFrame) -> DataFrame:
+class GridExtent(NamedTuple):
+    """First and last day of a daily grid, and the number of partitions it is dealt to."""
+
+    lo: _dt.date | None
+    hi: _dt.date | None
+    partitions: int
+
+    @property
+    def bounds(self) -> dict[str, Column]:
+        """Both days as literals."""
+        return {"lo": F.lit(self.lo).cast("date"), "hi": F.lit(self.hi).cast("date")}
+
+
+def grid_extent(lines: DataFrame) -> GridExtent:
+    """Extent of the grid over `lines` (one row or more per series and day), from one scan.
+
+    Feeds are small before the grid fills their gaps, and compress well, so
+    Spark's own choice by bytes would leave too many rows to a task.
+    """
+    found = lines.agg(
+        F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("lines"),
+        F.approx_count_distinct(F.xxhash64(*K)).alias("series"),
+    ).first()
+    days = 0 if found["lo"] is None else (found["hi"] - found["lo"]).days + 1
+    rows = max(found["lines"], found["series"] * days)
+    return GridExtent(found["lo"], found["hi"], max(lines.sparkSession.sparkContext.defaultParallelism, -(-rows // PARTITION_ROWS)))
+
+
+def by_series(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Hash-partition by series so per-series windows and grids need no further shuffle."""
-    return df.repartition(*K)
+    return df.repartition(partitions, *K) if partitions else df.repartition(*K)
 
 
 def _as_date(value) -> Column:
@@ -153,14 +183,19 @@ def fact_sales(
     products: DataFrame,
     min_date=None,
     max_date=None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Dense daily sales fact: one row per observed series and day of the sales range.
 
     `lines` are cleaned sales lines (`clean_sales_lines`), `calendar` the cleaned
     calendar and `products` the cleaned catalog.  Gap days keep NULL units,
-    revenue and margin.  Output is partitioned by series.
+    revenue and margin.  Output is partitioned by series.  Pass date bounds and
+    `partitions` of a known `grid_extent` to save the job that finds them.
     """
-    return fact_sales_from_daily(daily_sales(lines), calendar, products, min_date, max_date, source=lines)
+    if partitions is None:
+        partitions = grid_extent(lines).partitions
+    daily = daily_sales(by_series(lines.select(*K, "date", "units_sold"), partitions))
+    return _fact_sales(daily, calendar, products, min_date, max_date, source=lines)
 
 
 def fact_sales_from_daily(
@@ -176,8 +211,12 @@ def fact_sales_from_daily(
     Grid bounds default to the earliest and latest date of `source` (default
     `daily`).  Used directly by incremental refreshes that keep daily units.
     """
-    by = by_series(daily.select(*K, "date", "units_sold"))
-    grid = complete_daily_grid(by, ["units_sold"], min_date, max_date, source=source)
+    by = by_series(daily.select(*K, "date", "units_sold"), grid_extent(daily).partitions)
+    return _fact_sales(by, calendar, products, min_date, max_date, source)
+
+
+def _fact_sales(daily: DataFrame, calendar: DataFrame, products: DataFrame, min_date, max_date, source: DataFrame | None) -> DataFrame:
+    grid = complete_daily_grid(daily, ["units_sold"], min_date, max_date, source=source)
     out = price_sales(enrich_calendar(grid, calendar), products)
     out = flag_outliers_iqr(out, K, "units_sold")
     return out.select(*FACT_SALES_COLUMNS)
@@ -222,9 +261,11 @@ def days_of_cover(inventory: DataFrame, demand: DataFrame) -> DataFrame:
     return out.withColumn("days_of_cover", cover).drop("avg_daily_demand_4w")
 
 
-def stock_days(readings: DataFrame, min_date=None, max_date=None) -> DataFrame:
+def stock_days(readings: DataFrame, min_date=None, max_date=None, partitions: int | None = None) -> DataFrame:
     """Every series' stock on every day: `on_hand_close` as read that day, units on hand, stockout flag."""
-    snap = by_series(daily_snapshot(readings))
+    if partitions is None:
+        partitions = grid_extent(readings).partitions
+    snap = daily_snapshot(by_series(readings.select(*K, "date", "on_hand_close", "_seq"), partitions))
     grid = complete_daily_grid(snap, ["on_hand_close"], min_date, max_date, source=readings)
     return stockout_flag(forward_fill_on_hand(grid))
 
@@ -241,12 +282,13 @@ def fact_inventory(
     min_date=None,
     max_date=None,
     sales_max_date: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Dense daily stock fact over the stock feed's own date range.
 
     `readings` are cleaned stock readings, `lines` cleaned sales lines (for the
-    days-of-cover demand).  Pass the known date bounds to save the jobs that
-    would fetch them.  Output is partitioned by series.
+    days-of-cover demand).  Pass the known date bounds and `partitions` to save
+    the jobs that would fetch them.  Output is partitioned by series.
     """
-    out = days_of_cover(stock_days(readings, min_date, max_date), recent_avg_demand(lines, cover_days, as_of=sales_max_date))
+    out = days_of_cover(stock_days(readings, min_date, max_date, partitions), recent_avg_demand(lines, cover_days, as_of=sales_max_date))
     return out.select(*FACT_INVENTORY_COLUMNS)

@@ -75,15 +75,23 @@ class RetailData:
         return cleaning.clean_inventory_readings(self.feeds.inventory_daily)
 
     # table-wide bounds, from one scan of the cleaned lines
+    @cached_property
+    def sales_extent(self) -> facts.GridExtent:
+        return facts.grid_extent(self.sales_lines)
+
+    @cached_property
+    def inventory_extent(self) -> facts.GridExtent:
+        return facts.grid_extent(self.inventory_readings)
+
     @cached_property
     def sales_bounds(self):
         """Earliest and latest sales date, fetched once: the sales fact's date range."""
-        return fetch_scalars(self.sales_lines, lo=F.min("date"), hi=F.max("date"))
+        return self.sales_extent.bounds
 
     @cached_property
     def inventory_bounds(self):
         """Earliest and latest stock date, fetched once: the stock fact's date range."""
-        return fetch_scalars(self.inventory_readings, lo=F.min("date"), hi=F.max("date"))
+        return self.inventory_extent.bounds
 
     @property
     def sales_max_date(self):
@@ -99,14 +107,14 @@ class RetailData:
     @cached_property
     def fact_sales(self) -> DataFrame:
         b = self.sales_bounds
-        return facts.fact_sales(self.sales_lines, self.calendar, self.products, b["lo"], b["hi"])
+        return facts.fact_sales(self.sales_lines, self.calendar, self.products, b["lo"], b["hi"], self.sales_extent.partitions)
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
         b = self.inventory_bounds
         return facts.fact_inventory(
             self.inventory_readings, self.sales_lines, min_date=b["lo"], max_date=b["hi"],
-            sales_max_date=self.sales_max_date,
+            sales_max_date=self.sales_max_date, partitions=self.inventory_extent.partitions,
         )
 
     @cached_property
@@ -166,6 +174,24 @@ class RetailData:
         return out.drop("_pc")
 
 
+class _FactsToStore(RetailData):
+    """Both facts in equally many partitions: as many as the larger one needs, one for each bucket."""
+
+    @cached_property
+    def _extents(self) -> list[facts.GridExtent]:
+        found = [facts.grid_extent(self.sales_lines), facts.grid_extent(self.inventory_readings)]
+        most = max(extent.partitions for extent in found)
+        return [extent._replace(partitions=most) for extent in found]
+
+    @property
+    def sales_extent(self) -> facts.GridExtent:
+        return self._extents[0]
+
+    @property
+    def inventory_extent(self) -> facts.GridExtent:
+        return self._extents[1]
+
+
 class CuratedData(RetailData):
     """The same tables, with the curated ones read from tables bucketed by series.
 
@@ -178,10 +204,11 @@ class CuratedData(RetailData):
         super().__init__(spark, data_dir)
         tag = content_tag(spark, [feed_path(spark, data_dir, feed) for feed in FEEDS])
         self._folder = f"{tables_folder(spark, data_dir)}/curated-{CURATED_VERSION}-{tag}"
-        self._raw = RetailData(spark, feeds=self.feeds)
+        self._raw = _FactsToStore(spark, feeds=self.feeds)
 
     def _curated(self, name: str, build) -> DataFrame:
-        return bucketed_table(self.spark, self._folder, name, ["store_id", "sku_id"], CURATED_SCHEMAS[name], build)
+        buckets = lambda: self._raw.sales_extent.partitions
+        return bucketed_table(self.spark, self._folder, name, ["store_id", "sku_id"], CURATED_SCHEMAS[name], build, buckets)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
