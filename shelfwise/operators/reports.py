@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.parse import utc_date
 from shelfwise.operators import SERIES
 from shelfwise.operators.common import attach_row
+from shelfwise.operators.facts import by_series, grid_extent
 from shelfwise.operators.forecast import rank_rows
 from shelfwise.operators.risk import STOCKOUT_RISK
 
@@ -188,8 +189,8 @@ def store_sku_day_mart(fact_sales: DataFrame, fact_inventory: DataFrame, inputs:
     """Sales and stock per (date, series), plus series-level inputs, each key once.
 
     The two facts are merged with a union and a grouped aggregate on the full
-    key instead of a full outer join: both are partitioned by series, so the
-    merge needs no shuffle.  Series-level inputs join on the series key.
+    key instead of a full outer join.  Both are dealt by series, into more
+    partitions the longer they are; series-level inputs join there.
     """
     s_cols = ("units_sold", "revenue")
     i_cols = ("on_hand_units", "stockout_flag", "days_of_cover")
@@ -200,7 +201,8 @@ def store_sku_day_mart(fact_sales: DataFrame, fact_inventory: DataFrame, inputs:
     stock = fact_inventory.select(
         *K, "date", *[F.lit(None).cast("double").alias(c) for c in s_cols], *i_cols,
     )
-    merged = sales.unionByName(stock).groupBy(*K, "date").agg(
+    both = sales.unionByName(stock)
+    merged = by_series(both, grid_extent(both).partitions).groupBy(*K, "date").agg(
         *[F.max(c).alias(c) for c in (*s_cols, *i_cols)]
     )
     series = inputs.select(*K, "avg_daily_demand", "reorder_point", "safety_stock", "recommended_order_qty")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import facts
+from shelfwise.plans import queries
 from shelfwise.plans.model import CuratedData
 
 SHUFFLE_PARTITIONS = 8  # of the test session
@@ -36,3 +37,6 @@ def _buckets(df) -> int:
 def test_stock_and_sales_share_buckets_for_segments(spark, feeds):
     r = CuratedData(spark, feeds)
     assert _buckets(r.fact_inventory) == _buckets(r.fact_sales) == _buckets(r.replenishment_inputs) > SHUFFLE_PARTITIONS
+
+def test_mart(spark, feeds):
+    assert _filled(queries.store_sku_day_mart(spark, feeds)) > SHUFFLE_PARTITIONS
