@@ -379,24 +379,15 @@ def forward_forecast(
     """
     f = with_zero_units(fact)
     m = latest_date(fact, max_date)
-    series = f.select(*K).distinct()
-    future = series.select(*K, F.explode(F.sequence(F.date_add(m, 1), F.date_add(m, horizon))).alias("date"))
-    future = future.withColumn("forecast_naive", F.lit(None).cast("double"))
-    weeks = (horizon + SEASON_DAYS - 1) // SEASON_DAYS
-    last_week = f.where(F.col("date") > F.date_sub(m, SEASON_DAYS)).select(
-        *K,
-        F.explode(F.array(*[F.lit(SEASON_DAYS * (i + 1)) for i in range(weeks)])).alias("_off"),
-        "date",
-        F.col("units_sold").alias("forecast_naive"),
-    )
-    repeated = last_week.select(
-        *K, F.date_add(F.col("date"), F.col("_off")).alias("date"), "forecast_naive"
-    ).where(F.col("date") <= F.date_add(m, horizon))
-    merged = future.unionByName(repeated).groupBy(*K, "date").agg(
-        F.max("forecast_naive").alias("forecast_naive")
+    # The last units of each weekday, in one row per series.
+    last = [F.max(F.when(F.col("date") == F.date_sub(m, back), F.col("units_sold"))) for back in reversed(range(SEASON_DAYS))]
+    series = f.groupBy(*K).agg(F.array(*last).alias("_last"))
+    ahead = series.select(*K, "_last", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_day"))
+    future = ahead.select(
+        *K, F.date_add(m, F.col("_day") + 1).alias("date"), F.col("_last")[F.col("_day") % SEASON_DAYS].alias("forecast_naive")
     )
     cal = calendar.where(F.col("date").isNotNull()).select("date", *FEATURES)
-    with_cal = merged.join(cal, "date", "left").withColumns(
+    with_cal = future.join(cal, "date", "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit(0)) for c in FEATURES}
     )
     model = fit_regression(f)

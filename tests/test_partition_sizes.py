@@ -40,3 +40,8 @@ def test_stock_and_sales_share_buckets_for_segments(spark, feeds):
 
 def test_mart(spark, feeds):
     assert _filled(queries.store_sku_day_mart(spark, feeds)) > SHUFFLE_PARTITIONS
+
+def test_forward_forecast_stays_in_the_buckets(spark, feeds):
+    queries.forward_forecast(spark, feeds)
+    plan = queries.replenishment_planner_view(spark, feeds)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(store_id#\d+, sku_id#\d+, date", plan)
