@@ -45,3 +45,6 @@ def test_forward_forecast_stays_in_the_buckets(spark, feeds):
     queries.forward_forecast(spark, feeds)
     plan = queries.replenishment_planner_view(spark, feeds)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Exchange hashpartitioning\(store_id#\d+, sku_id#\d+, date", plan)
+
+def test_segments_fill_the_buckets(spark, feeds):
+    assert _filled(CuratedData(spark, feeds).segments) > SHUFFLE_PARTITIONS
