@@ -48,3 +48,8 @@ def test_forward_forecast_stays_in_the_buckets(spark, feeds):
 
 def test_segments_fill_the_buckets(spark, feeds):
     assert _filled(CuratedData(spark, feeds).segments) > SHUFFLE_PARTITIONS
+
+
+def test_buckets_grow_with_the_sales_fact(spark, feeds):
+    sales = CuratedData(spark, feeds).fact_sales
+    assert _buckets(sales) * facts.PARTITION_ROWS >= sales.count()
