@@ -33,7 +33,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import SERIES
 from shelfwise.operators.cleaning import clean_sales_lines
-from shelfwise.operators.facts import FACT_SALES_COLUMNS, enrich_calendar, fact_sales_from_daily
+from shelfwise.operators.facts import (
+    FACT_SALES_COLUMNS, by_series, daily_sales, enrich_calendar, fact_sales_from_daily, grid_extent,
+)
 from shelfwise.streaming.tables import latest_snapshot, snapshot_versions, table_exists, write_snapshot
 
 K = list(SERIES)
@@ -67,12 +69,10 @@ def refresh_fact_sales(
     earlier = [v for v in versions if v < batch_id]
     prev = spark.read.parquet(f"{daily_path}/v={earlier[-1]}").drop("loaded_to") if earlier else None
     lines = clean_sales_lines(lines_raw)
-    batch_daily = lines.groupBy(*K, "date").agg(
-        F.sum(F.coalesce(F.col("units_sold"), F.lit(0.0))).alias("units_sold")
-    )
     if batch_id not in versions:
-        merged = batch_daily if prev is None else prev.unionByName(batch_daily)
-        merged = merged.groupBy(*K, "date").agg(F.sum("units_sold").alias("units_sold"))
+        new = lines.select(*K, "date", "units_sold")
+        every = new if prev is None else prev.unionByName(new)
+        merged = daily_sales(by_series(every, grid_extent(every).partitions))
         seen = lines_raw.agg(F.max("loaded_at")).first()[0]
         before = loaded_to(spark, state_path)
         latest = max((t for t in (seen, before) if t is not None), default=None)
@@ -91,7 +91,7 @@ def refresh_fact_sales(
     if rebuild_all:
         scope = daily
     else:
-        buckets = batch_daily.select(_bucket(n_buckets).alias("bucket")).distinct()  # n_buckets rows at most
+        buckets = lines.select(_bucket(n_buckets).alias("bucket")).distinct()  # n_buckets rows at most
         scope = daily.withColumn("bucket", _bucket(n_buckets)).join(
             F.broadcast(buckets), "bucket", "left_semi"
         ).drop("bucket")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import facts
-from shelfwise.plans import queries
+from shelfwise.plans import queries, streams
 from shelfwise.plans.model import CuratedData
 
 SHUFFLE_PARTITIONS = 8  # of the test session
@@ -53,3 +53,8 @@ def test_segments_fill_the_buckets(spark, feeds):
 def test_buckets_grow_with_the_sales_fact(spark, feeds):
     sales = CuratedData(spark, feeds).fact_sales
     assert _buckets(sales) * facts.PARTITION_ROWS >= sales.count()
+
+def test_incremental_fact(spark, feeds):
+    streams.refresh_fact_sales_incremental(spark, feeds, batches=1)
+    daily = spark.read.parquet(f"{streams._state(spark, 'fact_refresh', feeds)}/daily/v=0")
+    assert len(daily.inputFiles()) > SHUFFLE_PARTITIONS
