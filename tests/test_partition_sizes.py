@@ -58,3 +58,6 @@ def test_incremental_fact(spark, feeds):
     streams.refresh_fact_sales_incremental(spark, feeds, batches=1)
     daily = spark.read.parquet(f"{streams._state(spark, 'fact_refresh', feeds)}/daily/v=0")
     assert len(daily.inputFiles()) > SHUFFLE_PARTITIONS
+
+def test_stock_fact(spark, sf_small):
+    assert _filled(queries.build_fact_inventory(spark, sf_small)) > SHUFFLE_PARTITIONS
