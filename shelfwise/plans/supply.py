@@ -41,7 +41,8 @@ def stockout_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of days without stock, per series, with its length."""
     r = RetailData(spark, data_dir)
     b = r.inventory_bounds
-    return reports.stockout_episodes(facts.stock_days(r.inventory_readings, b["lo"], b["hi"]), b["hi"])
+    stock = facts.stock_days(r.inventory_readings, b["lo"], b["hi"], r.inventory_extent.partitions)
+    return reports.stockout_episodes(stock, b["hi"])
 
 
 def forecast_backtest_by_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import facts
-from shelfwise.plans import queries, streams
+from shelfwise.plans import queries, streams, supply
 from shelfwise.plans.model import CuratedData
 
 SHUFFLE_PARTITIONS = 8  # of the test session
@@ -61,3 +61,6 @@ def test_incremental_fact(spark, feeds):
 
 def test_stock_fact(spark, sf_small):
     assert _filled(queries.build_fact_inventory(spark, sf_small)) > SHUFFLE_PARTITIONS
+
+def test_stockout_episodes(spark, sf_small):
+    assert _filled(supply.stockout_duration(spark, sf_small)) > SHUFFLE_PARTITIONS
