@@ -64,3 +64,6 @@ def test_stock_fact(spark, sf_small):
 
 def test_stockout_episodes(spark, sf_small):
     assert _filled(supply.stockout_duration(spark, sf_small)) > SHUFFLE_PARTITIONS
+
+def test_sales_fact(spark, sf_small):
+    assert _filled(queries.build_fact_sales(spark, sf_small)) > SHUFFLE_PARTITIONS
