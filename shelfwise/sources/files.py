@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 #: CSV that keeps every text as it is: quotes are doubled, outer white space stays, quoted values may hold
-#: line breaks, and an empty text is written in quotes while a missing one is not.
+#: line breaks, and an empty text is written in quotes while a missing one is not.  Written files are compressed,
+#: since daily tables take many times their size as plain text; plain files are read as well.
 CSV_OPTIONS = {
     "header": True,
+    "compression": "gzip",
     "escape": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pandas as pd
 import pytest
@@ -84,3 +85,11 @@ def test_curated_files_equal_tables_built_directly(spark, sf_small, scratch):
         assert table.dtypes == want.select(table.columns).dtypes, name
         assert_same(table.toPandas(), want.select(table.columns).toPandas())
     assert_same(overview.toPandas(), curate.series_overview(dict(zip(loaded, (q(spark, sf_small) for q in direct)))).toPandas())
+
+
+def test_csv_tables_take_less_room_than_their_text(spark, scratch):
+    rows = spark.range(20_000).selectExpr("DATE'2026-01-05' AS date", "'ST000001' AS store_id", "id % 7 AS units_sold").coalesce(1)
+    write_table(rows, f"{scratch}/t", "csv")
+    assert sum(os.path.getsize(f"{scratch}/t/{f}") for f in os.listdir(f"{scratch}/t")) < 20_000 * len("2026-01-05,ST000001,0") / 4
+    back = read_table(spark, f"{scratch}/t", "csv", "date date, store_id string, units_sold long")
+    assert back.groupBy().sum("units_sold").first()[0] == sum(i % 7 for i in range(20_000))
