@@ -117,6 +117,29 @@ def test_packing(docs, rows):
     assert len(by_sequence) <= -(-sum(r["length"] for r in got) // 256) + 1
 
 
+def test_packing_sends_few_texts_to_a_worker_at_once(spark, monkeypatch):
+    usual, pieces, most = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"), packing._pieces, 1_000
+
+    def watched(definition, size):
+        cut = pieces(definition, size)
+
+        def checked(batches):
+            def few():
+                for batch in batches:
+                    if batch.num_rows > most:
+                        raise ValueError(f"{batch.num_rows} texts at once")
+                    yield batch
+
+            return cut(few())
+
+        return checked
+
+    monkeypatch.setattr(packing, "_pieces", watched)
+    docs = spark.range(0, 2_500, 1, 1).selectExpr("id AS doc_id", "'a text' AS text")
+    assert packing.pack(docs, TOKENIZER).count() == 2_500
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
+
+
 def test_language(spark):
     rng = random.Random(3)
     letters = {"aa": "abcdeo", "bb": "nopqrstu"}
