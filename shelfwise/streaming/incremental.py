@@ -100,8 +100,11 @@ def refresh_fact_sales(
             gaps = _gap_rows(untouched, bounds_before[1], bounds_now[1], calendar)
             gaps.write.mode("append").partitionBy("bucket").parquet(fact_path)
     fact = fact_sales_from_daily(scope, calendar, products, min_date=lo, max_date=hi)
+    # One bucket to a task, or a share of it if it is large: scattered buckets would get a small file from every task.
+    slots = n_buckets * -(-grid_extent(scope).partitions // n_buckets)
     (
-        fact.withColumn("bucket", _bucket(n_buckets))
+        fact.repartitionById(slots, _bucket(slots))
+        .withColumn("bucket", _bucket(n_buckets))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if rebuild_all else "dynamic")
         .partitionBy("bucket")
